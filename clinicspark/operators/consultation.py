@@ -17,7 +17,7 @@ from clinicspark.operators.applied import Applied
 from clinicspark.operators.folds import ACCEPTED, BAD, LOW, greedy_consume
 from clinicspark.operators.ordering import time_bucket
 from clinicspark.operators.scheduling import with_new_keys
-from clinicspark.session import reuse
+from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import RECORD_FIELDS, ClinicTables
 
 ORDER = ["request_time", "request_id", "position"]
@@ -68,7 +68,7 @@ def _dispense(lines: DataFrame, drug: DataFrame) -> DataFrame:
     unknown = lines.join(drug.select("drug_id"), "drug_id", "left_anti").select(
         *lines.columns, F.lit("UNKNOWN_DRUG").alias("outcome"), F.lit(None).cast("long").alias("after"))
     folded = greedy_consume(known, drug.select("drug_id", "stock"), "drug_id", ORDER, "quantity", "stock")
-    named = reuse(folded).withColumn("outcome", F.when(F.col("outcome") == LOW, "LOW_STOCK")
+    named = cut_lineage(folded).withColumn("outcome", F.when(F.col("outcome") == LOW, "LOW_STOCK")
                               .when(F.col("outcome") == BAD, "BAD_QUANTITY").otherwise(F.col("outcome")))
     return named.unionByName(unknown)
 
@@ -110,6 +110,8 @@ def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
     flags = toks.join(drug.unionByName(item), ["item_id", "list_name"], "left").groupBy("request_id").agg(
         F.max(F.col("status") == "MALFORMED").alias("_malformed"),
         F.max(F.coalesce(F.col("_null"), F.lit(False))).alias("_null_price"))
+    saves = saves.select("request_id", "request_time", "user_id", "registration_id", "record", "medications",
+                         "checks", "check_results")
     c = (saves.join(reg, "registration_id", "left").join(s, "schedule_id", "left").join(d, "doctor_id", "left")
          .join(flags, "request_id", "left"))
     authorized = F.col("user_id").isNotNull() & (F.col("_doctor_user") == F.col("user_id"))
@@ -132,7 +134,7 @@ def save_consultations(db: ClinicTables, bucket_seconds: int = 60) -> Applied:
     system. A rejected save changes nothing.
     """
     saves = db.requests("save")
-    classified = _classify_saves(db, saves)
+    classified = cut_lineage(_classify_saves(db, saves))
     ok = classified.filter(F.col("outcome") == "SAVED").select(
         "request_id", "request_time", "registration_id", "record", "medications", "checks", "check_results")
 

@@ -44,7 +44,8 @@ def _settle_context(db: ClinicTables, req: DataFrame) -> DataFrame:
               .when(F.coalesce(forbidden, F.lit(True)), "FORBIDDEN")
               .when(F.col("_stored_status") == codes.PAID, "ALREADY_PAID")
               .when(F.col("_b0").isNull(), "BAD_DATA"))
-    resolved = F.col("_pat_found").isNotNull() & ~F.col("_static").isin("NOT_FOUND", "FORBIDDEN")
+    resolved = F.col("_pat_found").isNotNull() & ~F.coalesce(F.col("_static").isin("NOT_FOUND", "FORBIDDEN"),
+                                                              F.lit(False))
     return (r.withColumn("_static", static)
             .withColumn("patient_id", F.when(resolved, F.col("_reg_patient")))
             .withColumn("_amt", F.col("insurance_amount")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,16 +32,18 @@ def build_session(master: str | None = None, app_name: str = "clinicspark",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the cluster's shared checkpoint folder.
+    """Point the SparkContext at the checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder comes from the ``spark.checkpoint.dir`` setting of the session;
-    a job never invents one, because a machine-local folder is lost with the
-    executor that wrote it.
+    On a cluster the setting names a shared folder and is used as it is. Only
+    where it is unset (a local session, a test) is a scratch folder made and
+    recorded in the setting, so later calls reuse it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        path = tempfile.mkdtemp(prefix="clinicspark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -148,6 +148,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching one table whether it is stored as a single file or a folder.
+
+    The streaming file source needs a directory or a glob, never a bare file.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of ``name`` in order, cast to their types.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicspark.operators.billing import batch_charges
-from clinicspark.sources.tables import SCHEMAS, ClinicTables, table_path
+from clinicspark.sources.tables import SCHEMAS, ClinicTables, table_glob
 from clinicspark.streaming.booking_stream import work_dir
 
 
@@ -60,6 +60,6 @@ def charge_totals(charges: DataFrame) -> DataFrame:
 def trigger_charges_job(spark: SparkSession, root: str) -> DataFrame:
     """Trigger charges of both detail tables of ``root`` read as streams, summed per visit and fee type."""
     work = work_dir(spark, "trigger-charges")
-    run_trigger_charges(spark, root, table_path(root, "medication_detail"), table_path(root, "check_detail"),
+    run_trigger_charges(spark, root, table_glob(root, "medication_detail"), table_glob(root, "check_detail"),
                         f"{work}/out", f"{work}/checkpoint")
     return charge_totals(read_charges(spark, f"{work}/out"))
