@@ -64,7 +64,9 @@ def patient_balance_exposure(db: ClinicTables) -> DataFrame:
     p = db.patient.select("patient_id", F.col("insurance_balance").alias("balance"))
     out = g.join(p, "patient_id")
     return out.select("patient_id", "open_charges", "open_insurance", "balance",
-                      F.greatest(F.lit(0.0), F.col("open_insurance") - F.col("balance")).alias("shortfall"))
+                      F.when(F.col("balance").isNotNull(),
+                             F.greatest(F.lit(0.0), F.col("open_insurance") - F.col("balance")))
+                      .alias("shortfall"))
 
 
 def doctor_workload(db: ClinicTables) -> DataFrame:
