@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.operators.applied import Applied
-from clinicspark.operators.ordering import bucketed_running_sum, time_bucket
+from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups, time_bucket
+from clinicspark.session import cut_lineage, reuse
 from clinicspark.sources.tables import ClinicTables
 
 BUCKET_SECONDS = 3600
@@ -102,7 +103,7 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None,
                                 inclusive=True)
     over = F.col("_first") & (F.col("_p_incl") > F.col("_b0"))
     sat = live.filter(over).groupBy("patient_id").agg(F.min(F.struct(*order)).alias("_sat"))
-    live = live.join(sat, "patient_id", "left")
+    live = reuse(live.join(sat, "patient_id", "left"))
     in_tail = F.col("_sat").isNotNull() & (F.struct(*order) >= F.col("_sat"))
     fast = live.filter(~in_tail).select(
         "request_id",
@@ -118,12 +119,12 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None,
                .select("patient_id", "request_id", "request_time", "payment_id",
                        F.col("_amt").alias("amount"), F.col("_static").alias("fixed"), "entry_balance",
                        F.coalesce("paid_before", F.lit(False)).alias("paid_before")))
-    folded = tail_in.groupBy("patient_id").applyInPandas(_settle_tail, _TAIL_SCHEMA)
+    folded = map_sorted_groups(tail_in, ["patient_id"], ["request_time", "request_id"], _settle_tail, _TAIL_SCHEMA)
     decided = fast.unionByName(folded)
-    out = ctx.join(decided, "request_id", "left").select(
+    out = cut_lineage(ctx.join(decided, "request_id", "left").select(
         "request_id", F.coalesce(F.col("outcome"), F.col("_static")).alias("outcome"), "payment_id",
         "patient_id", F.when(F.col("patient_id").isNotNull(), F.col("balance_after")).alias("balance_after"),
-        "request_time", "_amt")
+        "request_time", "_amt"))
     return Applied(out.drop("request_time", "_amt"), _settle_tables(db, out))
 
 
@@ -147,7 +148,7 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
 
     Outcomes, first that applies: NOT_FOUND (no registration, or NULL or
     unknown account), FORBIDDEN (a patient account cancelling another
-    patient's visit), NOT_WAITING, BAD_DATA (no session), PAST_DATE (session
+    patient's visit), NOT_WAITING, BAD_DATA (no session, or no session date), PAST_DATE (session
     before the request's date), ACCEPTED: the visit is cancelled, the slot
     returned (no cap), and its lowest PAID registration charge deleted with
     the insured part refunded to an existing patient.
@@ -165,7 +166,7 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
         F.col("_acc_patient").isNull() | ~F.coalesce(F.col("_acc_patient") == F.col("_reg_patient"), F.lit(False)))
     gate = F.when(not_found, "NOT_FOUND").when(F.coalesce(forbidden, F.lit(False)), "FORBIDDEN")
     own = (F.when(F.coalesce(F.col("visit_status"), F.lit("")) != codes.WAITING, "NOT_WAITING")
-           .when(F.col("_sch_found").isNull(), "BAD_DATA")
+           .when(F.col("_sch_found").isNull() | F.col("_date").isNull(), "BAD_DATA")
            .when(F.col("_date") < F.to_date("request_time"), "PAST_DATE")
            .otherwise("ACCEPTED"))
     r = r.withColumn("_gate", gate).withColumn("_own", own)
