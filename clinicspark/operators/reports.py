@@ -126,7 +126,8 @@ def approx_distinct_patients_by_department(db: ClinicTables, rsd: float = 0.01)
 
     HyperLogLog++ sketches (``approx_count_distinct``) merge across partitions
     in fixed memory; at a relative standard deviation of 1% the estimate stays
-    well inside 5%, and small groups are counted exactly by the sparse sketch.
+    well inside 5%, and small groups fall in the sketch's linear-counting
+    range, where the error is a fraction of one patient.
     """
     v = (_live_visits_with_department(db).filter(F.col("patient_id").isNotNull() & _live())
          .withColumn("month", F.trunc("date", "month")))

@@ -55,11 +55,11 @@ def _catalog_search(df: DataFrame, key: str, by: str, query: str | None) -> Data
     if query is None:
         return df
     if query == "":
-        return df.limit(0)
+        return df.filter(F.lit(False))
     if by == "id":
         q = query.strip()
         if not (q.lstrip("+-").isdigit() and q.isascii()):
-            return df.limit(0)
+            return df.filter(F.lit(False))
         return df.filter(F.col(key) == F.lit(int(q)))
     return df.filter(contains_pattern(F.col("name"), query, ignore_case=True))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -99,10 +101,11 @@ def _sequential(lines, caps):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@pytest.mark.parametrize("one_pass_limit", [0, 1000])
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-2, 9)), min_size=1, max_size=60),
        st.lists(st.integers(-1, 25), min_size=3, max_size=3))
-def test_greedy_consume_equals_sequential_loop(spark, draws, caps):
+def test_greedy_consume_equals_sequential_loop(spark, one_pass_limit, draws, caps):
     # lines spread over many minutes so tails span several chunks of 120 seconds
     lines = [(k, i, q) for i, (k, q) in enumerate(draws)]
     cap = {k: c for k, c in enumerate(caps)}
@@ -111,7 +114,7 @@ def test_greedy_consume_equals_sequential_loop(spark, draws, caps):
         "key long, request_id long, request_time timestamp_ntz, qty int")
     capacity = spark.createDataFrame(list(cap.items()), "key long, cap int")
     got = folds.greedy_consume(df, capacity, "key", ["request_time", "request_id"], "qty", "cap",
-                               bucket_seconds=60, chunk_seconds=120)
+                               bucket_seconds=60, chunk_seconds=120, sequential_tail_rows=one_pass_limit)
     result = {r.request_id: (r.outcome, r.after) for r in got.collect()}
     assert result == _sequential(lines, cap)
 
