@@ -64,3 +64,23 @@ def test_dispensing(spark, data_dir, scale):
     got = {(r.request_id, r.position): (r.outcome, r.stock_after)
            for r in consultation.dispense_stock(db).outcomes.collect()}
     assert got == want
+
+
+def test_session_booking_outcomes_add_up(spark, data_dir):
+    from collections import Counter
+
+    from clinicspark.plans.changes import session_booking_outcomes
+
+    root = _root(data_dir, "sf0.01")
+    db = ClinicTables.load(spark, root)
+    want = sequential.book(_by(db.sys_user, "id"), _by(db.patient, "patient_id"), _by(db.schedule, "schedule_id"),
+                           db.registration.collect(), db.requests("book").toPandas())
+    sessions = {r.request_id: r.schedule_id for r in db.requests("book").collect()}
+    per = {}
+    for rid, (outcome, _) in want.items():
+        per.setdefault(sessions[rid], Counter())[outcome] += 1
+    got = {r.schedule_id: r for r in session_booking_outcomes(spark, root).collect()}
+    assert set(got) == set(per)
+    for sid, counts in per.items():
+        assert got[sid].requests == sum(counts.values())
+        assert got[sid].accepted == counts["ACCEPTED"] and got[sid].full == counts["FULL"]
