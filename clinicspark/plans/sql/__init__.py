@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Expected SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``NAME.sql`` file computes the result of the job of the same name over
 views named after the tables.
@@ -9,8 +9,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Map of job name to its expected SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
