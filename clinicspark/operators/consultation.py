@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicspark import codes
-from clinicspark.functions.tokens import PLACEHOLDER, parse_check_token, parse_medication_token
+from clinicspark.functions.tokens import parse_check_token, parse_medication_token
 from clinicspark.operators.applied import Applied
 from clinicspark.operators.folds import ACCEPTED, BAD, LOW, greedy_consume
-from clinicspark.operators.ordering import time_bucket
-from clinicspark.operators.scheduling import with_new_keys
+from clinicspark.operators.ordering import time_bucket, with_new_keys
 from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import RECORD_FIELDS, ClinicTables
 
@@ -227,7 +226,3 @@ def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks:
         "check_detail": check_detail, "payment": payment, "registration": registration,
         "drug": _stock_after(db.drug, decided),
     }
-
-
-__all__ = ["Applied", "PLACEHOLDER", "dispense_stock", "parse_order_tokens", "record_checks",
-           "save_consultations"]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from clinicspark import codes
 from clinicspark.functions.text import is_blank
 from clinicspark.operators.applied import Applied
+from clinicspark.operators.ordering import with_new_keys
 from clinicspark.operators.quality import FORM_RULES, violations
-from clinicspark.operators.scheduling import with_new_keys
 from clinicspark.sources.tables import KEYS, SCHEMAS, ClinicTables
 
 

@@ -69,6 +69,18 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return out.withColumn(name, F.col(_OFF) + local).drop(_B, _OFF, "_v")
 
 
+def with_new_keys(rows: DataFrame, existing: DataFrame, key: str, order: list,
+                  bucket) -> DataFrame:
+    """Give ``rows`` keys above every stored key, numbered in ``order``.
+
+    The largest stored key is one scalar; the numbering is a bucketed rank
+    (above), so no single task sees all rows.
+    """
+    top = existing.agg(F.max(key).alias("_top")).first()["_top"] or 0
+    ranked = bucketed_rank(rows, [], order, bucket, name="_seq")
+    return ranked.withColumn(key, (F.lit(int(top)) + F.col("_seq")).cast("long")).drop("_seq")
+
+
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket of a timestamp in whole ``seconds``; NULL times go last."""
     epoch = F.unix_micros(ts.cast("timestamp"))

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.functions.labels import day_label
-from clinicspark.operators.ordering import bucketed_rank
 from clinicspark.operators.quality import violations, with_active_doctor
 from clinicspark.sources.tables import ClinicTables
 
@@ -124,18 +123,6 @@ def generate_schedules(db: ClinicTables, templates: DataFrame, start: str, end:
     return created, counts
 
 
-def with_new_keys(rows: DataFrame, existing: DataFrame, key: str, order: list,
-                  bucket) -> DataFrame:
-    """Give ``rows`` keys above every stored key, numbered in ``order``.
-
-    The largest stored key is one scalar; the numbering is a bucketed rank
-    (see :mod:`clinicspark.operators.ordering`), so no single task sees all rows.
-    """
-    top = existing.agg(F.max(key).alias("_top")).first()["_top"] or 0
-    ranked = bucketed_rank(rows, [], order, bucket, name="_seq")
-    return ranked.withColumn(key, (F.lit(int(top)) + F.col("_seq")).cast("long")).drop("_seq")
-
-
 def doctor_slot_conflicts(schedule: DataFrame) -> DataFrame:
     """Sessions sharing (doctor_id, date, time_slot) with another session."""
     key = ["doctor_id", "date", "time_slot"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clinicspark.operators import quality, scheduling
+from clinicspark.operators.ordering import with_new_keys
 from tests.builders import day, frame, tables
 
 DOCTORS = [
@@ -49,7 +50,7 @@ def test_rosters_skip_existing_and_rerun_creates_nothing(spark):
     assert all(r.remain_slots == r.total_slots for r in rows)
     assert counts.first().created == 13
     stored = frame(spark, "schedule", sch).unionByName(
-        scheduling.with_new_keys(created, db.schedule, "schedule_id", [F.col("doctor_id"), F.col("date")],
+        with_new_keys(created, db.schedule, "schedule_id", [F.col("doctor_id"), F.col("date")],
                                  F.lit(0)).select(*db.schedule.columns))
     again, _ = scheduling.generate_schedules(db.replace(schedule=stored), templates, "2026-04-06", "2026-04-19")
     assert again.count() == 0
