@@ -67,7 +67,7 @@ def _dispense(lines: DataFrame, drug: DataFrame) -> DataFrame:
     unknown = lines.join(drug.select("drug_id"), "drug_id", "left_anti").select(
         *lines.columns, F.lit("UNKNOWN_DRUG").alias("outcome"), F.lit(None).cast("long").alias("after"))
     folded = greedy_consume(known, drug.select("drug_id", "stock"), "drug_id", ORDER, "quantity", "stock")
-    named = cut_lineage(folded).withColumn("outcome", F.when(F.col("outcome") == LOW, "LOW_STOCK")
+    named = folded.withColumn("outcome", F.when(F.col("outcome") == LOW, "LOW_STOCK")
                               .when(F.col("outcome") == BAD, "BAD_QUANTITY").otherwise(F.col("outcome")))
     return named.unionByName(unknown)
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups, time_bucket
-from clinicspark.session import reuse
+from clinicspark.session import cut_lineage, reuse
 
 ACCEPTED, LOW, BAD = "ACCEPTED", "LOW", "BAD_QUANTITY"
 
@@ -79,6 +79,7 @@ def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Seque
            .agg(F.min(_order_struct(order)).alias("_sat"))
            .select(key, "_sat"))
     run = reuse(run.join(sat, key, "left"))
+    held = [run]
     pos = _order_struct(order)
     in_tail = F.col("_sat").isNotNull() & (pos >= F.col("_sat"))
 
@@ -101,8 +102,13 @@ def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Seque
     if longest <= sequential_tail_rows:
         decided = _tail_pass(tail, key, order, qty)
     else:
-        decided = _tail_fold(tail.withColumn("_chunk", time_bucket(F.col(time_col), chunk_seconds)), key, order, qty)
-    return dead.unionByName(fast).unionByName(decided.select(*lines.columns, "outcome", "after"))
+        decided = _tail_fold(tail.withColumn("_chunk", time_bucket(F.col(time_col), chunk_seconds)), key, order,
+                             qty, held)
+    # the result is written to the checkpoint folder, so the cached inputs can go
+    result = cut_lineage(dead.unionByName(fast).unionByName(decided.select(*lines.columns, "outcome", "after")))
+    for df in held:
+        df.unpersist()
+    return result
 
 
 _TABLE_SCHEMA = T.StructType([
@@ -188,12 +194,13 @@ def _tail_pass(tail: DataFrame, key: str, order: Sequence[str], qty: str) -> Dat
     return t.join(decided, ["_key", *order])
 
 
-def _tail_fold(tail: DataFrame, key: str, order: Sequence[str], qty: str) -> DataFrame:
+def _tail_fold(tail: DataFrame, key: str, order: Sequence[str], qty: str, held: list) -> DataFrame:
     # (key, chunk, seq) identifies a line exactly and deterministically, so the
     # replayed outcomes join back without relying on generated row ids
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     t = reuse(tail.withColumn("_seq", F.row_number().over(w).cast("long"))
               .withColumn("_key", F.col(key).cast("long")).withColumn("_q", F.col(qty).cast("long")))
+    held.append(t)
     slim = t.select("_key", "_chunk", "_seq", "_q", "_r")
     tables = map_sorted_groups(slim, ["_key", "_chunk"], ["_seq"], _chunk_table, _TABLE_SCHEMA)
     r = slim.select("_key", "_r").distinct()

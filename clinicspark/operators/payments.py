@@ -125,6 +125,7 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None,
         "request_id", F.coalesce(F.col("outcome"), F.col("_static")).alias("outcome"), "payment_id",
         "patient_id", F.when(F.col("patient_id").isNotNull(), F.col("balance_after")).alias("balance_after"),
         "request_time", "_amt"))
+    live.unpersist()
     return Applied(out.drop("request_time", "_amt"), _settle_tables(db, out))
 
 
