@@ -162,7 +162,7 @@ def save_consultations(db: ClinicTables, bucket_seconds: int = 60) -> Applied:
     def amount(cost: str, value) -> F.Column:
         return F.when(saved & (F.coalesce(F.col(cost), F.lit(0.0)) != 0), value)
 
-    out = classified.join(med_sums, "request_id", "left").join(chk_sums, "request_id", "left").select(
+    out = cut_lineage(classified.join(med_sums, "request_id", "left").join(chk_sums, "request_id", "left").select(
         "request_id", "outcome", "registration_id",
         F.when(saved, F.coalesce("drug_lines", F.lit(0))).cast("int").alias("drug_lines"),
         F.when(saved, F.coalesce("check_lines", F.lit(0))).cast("int").alias("check_lines"),
@@ -171,7 +171,7 @@ def save_consultations(db: ClinicTables, bucket_seconds: int = 60) -> Applied:
         amount("_ccost", F.col("_cins")).alias("check_insurance"),
         amount("_ccost", F.col("_ccost") - F.col("_cins")).alias("check_self_pay"),
         "request_time",
-    )
+    ))
     tables = _save_tables(db, ok, kept_meds, checks, out, decided, bucket_seconds)
     return Applied(out.drop("request_time"), tables)
 

@@ -181,7 +181,7 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
                .when(F.col("_first_own") == "ACCEPTED", "NOT_WAITING")
                .otherwise(F.col("_own")))
     decided = passed.select("request_id", outcome.alias("outcome"))
-    r = r.join(decided, "request_id", "left").withColumn("outcome", F.coalesce("_gate", "outcome"))
+    r = cut_lineage(r.join(decided, "request_id", "left").withColumn("outcome", F.coalesce("_gate", "outcome")))
     return _cancel_effects(db, r)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +65,9 @@ def reuse(df: DataFrame) -> DataFrame:
     from lineage, so this is safe when executors come and go.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's output under the checkpoint folder (shared storage on a cluster)."""
+    base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinicspark.operators.billing import batch_charges
 from clinicspark.sources.tables import SCHEMAS, ClinicTables, table_glob
-from clinicspark.streaming.booking_stream import work_dir
+from clinicspark.session import work_dir
 
 
 def _bill_batch(db: ClinicTables, kind: str, out: str):
