@@ -144,7 +144,8 @@ def _settle_tables(db: ClinicTables, out: DataFrame) -> dict[str, DataFrame]:
     return {"patient": patient, "payment": payment}
 
 
-def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Applied:
+def cancel_registrations(db: ClinicTables, req: DataFrame | None = None,
+                         visited_at: DataFrame | None = None) -> Applied:
     """Apply cancellation requests in (request_time, request_id) order.
 
     Outcomes, first that applies: NOT_FOUND (no registration, or NULL or
@@ -152,7 +153,9 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
     patient's visit), NOT_WAITING, BAD_DATA (no session, or no session date), PAST_DATE (session
     before the request's date), ACCEPTED: the visit is cancelled, the slot
     returned (no cap), and its lowest PAID registration charge deleted with
-    the insured part refunded to an existing patient.
+    the insured part refunded to an existing patient. ``visited_at``
+    (registration_id, visited_at) marks visits saved in the same run: a
+    cancellation after that time finds the visit no longer waiting.
     """
     req = db.requests("cancel") if req is None else req
     reg = db.registration.select("registration_id", F.col("patient_id").alias("_reg_patient"), "schedule_id",
@@ -162,6 +165,11 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
     sch = db.schedule.select("schedule_id", F.col("date").alias("_date"), F.lit(True).alias("_sch_found"))
     r = (req.select("request_id", "request_time", "user_id", "registration_id")
          .join(reg, "registration_id", "left").join(acc, "user_id", "left").join(sch, "schedule_id", "left"))
+    if visited_at is not None:
+        saved = visited_at.select("registration_id", F.col("visited_at").alias("_visited_at"))
+        r = r.join(saved, "registration_id", "left").withColumn(
+            "visit_status", F.when(F.col("_visited_at") < F.col("request_time"), F.lit(codes.VISITED))
+            .otherwise(F.col("visit_status"))).drop("_visited_at")
     not_found = F.col("_reg_found").isNull() | F.col("_acc_found").isNull()
     forbidden = (F.col("_role") == codes.ROLE_PATIENT) & (
         F.col("_acc_patient").isNull() | ~F.coalesce(F.col("_acc_patient") == F.col("_reg_patient"), F.lit(False)))
