@@ -19,7 +19,8 @@ def _id(v):
 
 def book(users, pats, sch, regs, requests):
     remain = {k: (0 if v.remain_slots is None else v.remain_slots) for k, v in sch.items()}
-    live = {(r.patient_id, r.schedule_id) for r in regs if r.visit_status is not None and r.visit_status != LIVE_CANCELLED}
+    live = {(r.patient_id, r.schedule_id) for r in regs
+            if r.visit_status is not None and r.visit_status != LIVE_CANCELLED}
     out = {}
     for r in requests.sort_values(["request_time", "request_id"]).itertuples():
         sid, uid = _id(r.schedule_id), _id(r.user_id)

@@ -23,7 +23,8 @@ def _req(i, **kw):
 
 def test_booking_golden(spark):
     # two slots; patients A, A, B (balance 0), C, D
-    users = [{"id": i, "username": f"u{i}", "password_hash": "x", "role": "patient", "patient_id": i} for i in (1, 2, 3, 4)]
+    users = [{"id": i, "username": f"u{i}", "password_hash": "x", "role": "patient", "patient_id": i}
+             for i in (1, 2, 3, 4)]
     pats = [{"patient_id": 1, "insurance_balance": 100.0}, {"patient_id": 2, "insurance_balance": 0.0},
             {"patient_id": 3, "insurance_balance": 100.0}, {"patient_id": 4, "insurance_balance": 100.0}]
     sch = [{"schedule_id": 9, "doctor_id": 1, "date": day("2026-03-09"), "time_slot": "上午", "reg_fee": 40.0,
