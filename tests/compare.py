@@ -25,7 +25,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        # DuckDB structs arrive as dicts in field order, Spark structs as Rows (tuples)
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
