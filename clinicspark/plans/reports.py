@@ -115,10 +115,12 @@ def search_check_items(spark: SparkSession, root: str, by: str = "name", query:
 
 
 def distinct_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct department names held by doctors, with a sort rank."""
     return search.distinct_values(_db(spark, root).doctor, "department")
 
 
 def distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct, non-blank professional titles held by doctors, with a sort rank."""
     return search.distinct_values(_db(spark, root).doctor, "title", drop_blank=True)
 
 
