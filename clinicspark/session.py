@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,19 +34,21 @@ def build_session(master: str | None = None, app_name: str = "clinicspark",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder that holds checkpoints and the tables jobs write between their steps.
 
-    On a cluster the setting names a shared folder and is used as it is. Only
-    where it is unset (a local session, a test) is a scratch folder made and
-    recorded in the setting, so later calls reuse it.
+    A folder already set on the SparkContext is used as it is, then the one named
+    by ``spark.checkpoint.dir``. A local session without either gets a scratch
+    folder; a cluster needs shared storage, so there the job stops instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="clinicspark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            path = tempfile.mkdtemp(prefix="clinicspark-checkpoints-")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
