@@ -68,7 +68,8 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
         "size", F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")).withColumn("_source", key)
     spread = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id)), F.lit(1 << 20))
 
-    # one row for each source: the list that the weights are written for
+    # One row for each source, the list that the weights are written for, and later one for each group. The driver
+    # has both at hand, and they are as small when sent back: a row for every 100,000 documents at most, and 64 a source.
     found = sized.groupBy("_source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).collect()
     sizes = {r["_source"][1:] if r["_source"] else None: r["words"] for r in found}
     targets = source_targets(sizes, weights, share, most)
@@ -79,7 +80,7 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     plan = spark.createDataFrame(
         [("" if s is None else "=" + s, groups["" if s is None else "=" + s], sizes[s], float(targets[s]))
          for s in names], "_source string, _groups bigint, source_size bigint, target double")
-    grouped = sized.join(plan, "_source").withColumn("_group", spread % F.col("_groups"))
+    grouped = sized.join(F.broadcast(plan), "_source").withColumn("_group", spread % F.col("_groups"))
 
     members: dict[str, list] = {}
     for r in grouped.groupBy("_source", "_group").agg(F.sum("size").alias("words")).collect():
@@ -95,7 +96,7 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
         F.xxhash64(F.lit(seed), F.col(doc_id)), F.col(doc_id), F.col("size"))
     before = F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.expr("_quota % nullif(_words, 0)") - F.col("_before")))
-    return (grouped.join(quota, ["_source", "_group"]).withColumn("_before", before)
+    return (grouped.join(F.broadcast(quota), ["_source", "_group"]).withColumn("_before", before)
             .withColumn("taken", F.when(F.col("_words") > 0, F.expr("_quota div _words") * F.col("size") + part)
                         .otherwise(0).cast("bigint"))
             .drop("_source", "_groups", "_group", "_words", "_quota", "_before"))
