@@ -19,13 +19,24 @@ from clinicspark.sources.tables import SCHEMAS, ClinicTables, table_glob
 from clinicspark.session import work_dir
 
 
-def _bill_batch(db: ClinicTables, kind: str, out: str):
+def _bill_batch(db: ClinicTables, kind: str, out: str, top: int):
+    """Write a batch's charges as payment rows.
+
+    Their keys follow the stored ones and hold the batch and the visit, so a
+    replay gives the same keys. Visits whose lines all lack a price or rate owe
+    nothing and get no charge.
+    """
+    stream = ("medication_detail", "check_detail").index(kind)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         empty_m = db.medication_detail.limit(0)
         empty_c = db.check_detail.limit(0)
         lines = (batch, empty_c) if kind == "medication_detail" else (empty_m, batch)
-        charges = batch_charges(db, *lines)
-        charges.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+        charges = batch_charges(db, *lines).where(F.col("insurance_amount").isNotNull())
+        first = top + 1 + ((2 * batch_id + stream) << 40)
+        charges.withColumns({
+            "payment_id": F.lit(first) + F.coalesce("registration_id", F.lit((1 << 40) - 1)),
+            "pay_time": F.current_timestamp().cast("timestamp_ntz"), "batch_id": F.lit(batch_id)}).write.mode("overwrite") \
             .parquet(f"{out}/{kind}/batch_id={batch_id}")
     return write
 
@@ -34,11 +45,12 @@ def run_trigger_charges(spark: SparkSession, root: str, medication_path: str, ch
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Bill every available line file of both detail streams, then stop (restartable)."""
     db = ClinicTables.load(spark, root)
+    top = db.payment.agg(F.max("payment_id")).first()[0] or 0
     for kind, path in (("medication_detail", medication_path), ("check_detail", check_path)):
         reader = spark.readStream.schema(SCHEMAS[kind])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        q = (reader.parquet(path).writeStream.foreachBatch(_bill_batch(db, kind, out))
+        q = (reader.parquet(path).writeStream.foreachBatch(_bill_batch(db, kind, out, top))
              .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
         q.awaitTermination()
 
