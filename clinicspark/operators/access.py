@@ -2,9 +2,8 @@
 
 Scoping is a union of one equi-join per role rather than one join with an OR
 of role conditions, which Spark could only run as a nested loop. Admin
-accounts see whole tables: their rows are the admin list (size checked, then
-broadcast) times the table, the one place where the answer itself is a
-product.
+accounts see whole tables: their rows are the admin list times the table, the
+one place where the answer itself is a product.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from clinicspark.functions.text import contains_pattern
 from clinicspark.operators.ordering import bucketed_rank, desc_time_bucket
 from clinicspark.sources.tables import ClinicTables
 
-# admin lists above this many rows are joined without a broadcast
-BROADCAST_ADMIN_LIMIT = 10_000
+# tables are cut into this many parts, so that pairing them with admins is spread over tasks
+ADMIN_PARTS = 64
 
 
 def first_doctor_per_account(db: ClinicTables) -> DataFrame:
@@ -45,11 +44,12 @@ def accounts(db: ClinicTables) -> DataFrame:
 def fan_out_admins(admins: DataFrame, rows: DataFrame) -> DataFrame:
     """Every admin account paired with every row (admins see whole tables).
 
-    The admin list is counted first; only a list of checked size is broadcast.
+    Rows are dealt to parts by a hash, and each part is a join key that every
+    admin has, so the pairs are spread over tasks whatever the sizes.
     """
-    n = admins.count()
-    side = F.broadcast(admins) if n <= BROADCAST_ADMIN_LIMIT else admins
-    return rows.crossJoin(side)
+    side = admins.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ADMIN_PARTS - 1))))
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(ADMIN_PARTS)).cast("int")
+    return rows.withColumn("_part", part).join(side, "_part").drop("_part")
 
 
 def _scoped(acc: DataFrame, rows: DataFrame, doctor_col: str | None, patient_col: str | None,
@@ -184,13 +184,15 @@ def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
     Denied when the account is NULL or unknown or a named target is missing.
     'Own' for a patient means the account's patient_id equals the visit's; for a
     doctor that the session's doctor has doctor.user_id = the account. NULL
-    never matches NULL.
+    never matches NULL. An account without a role has none of the three roles.
+    Any account with a patient on file may book.
     """
     acc = db.sys_user.select(
         F.col("id").alias("user_id"),
-        F.coalesce("role", F.lit(codes.ROLE_PATIENT)).alias("_role"),
+        F.coalesce("role", F.lit("")).alias("_role"),
         F.col("patient_id").alias("_acc_patient"),
-    )
+    ).join(db.patient.select(F.col("patient_id").alias("_acc_patient"), F.lit(True).alias("_patient_found")),
+           "_acc_patient", "left")
     reg = db.registration.select("registration_id", F.col("patient_id").alias("_reg_patient"),
                                  F.col("schedule_id").alias("_reg_schedule"), F.lit(True).alias("_reg_found"))
     pay = db.payment.select("payment_id", F.col("registration_id").alias("_pay_reg"),
@@ -232,7 +234,8 @@ def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
         F.when(a == "view_record", is_admin | (is_patient & own_patient))
         .when(a == "view_history", is_patient & own_patient)
         .when(a == "view_confirmation", own_patient)
-        .when(a.isin("cancel", "invoice"), is_admin | is_doctor | (is_patient & own_patient))
+        .when(a == "book", F.col("_patient_found").isNotNull())
+        .when(a.isin("cancel", "invoice"), ~is_patient | own_patient)
         .when(a.isin("consult", "save"), is_doctor & own_doctor)
         .when(a.isin("pay", "view_payment"), is_patient & own_payment)
         .when(a == "maintain", is_admin)

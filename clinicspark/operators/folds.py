@@ -42,8 +42,6 @@ ACCEPTED, LOW, BAD = "ACCEPTED", "LOW", "BAD_QUANTITY"
 # default width of an order bucket for running sums, and of a tail chunk, in seconds
 BUCKET_SECONDS = 3600
 CHUNK_SECONDS = 86_400
-# tails up to this many rows per key are replayed in one ordered pass per key
-SEQUENTIAL_TAIL_ROWS = 200_000
 
 
 def _order_struct(order: Sequence[str]) -> Column:
@@ -52,8 +50,7 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Sequence[str], qty: str,
                    cap: str, time_col: str | None = None, bucket_seconds: int = BUCKET_SECONDS,
-                   chunk_seconds: int = CHUNK_SECONDS,
-                   sequential_tail_rows: int = SEQUENTIAL_TAIL_ROWS) -> DataFrame:
+                   chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Outcome of every line consuming integer capacity per ``key`` in ``order``.
 
     ``lines`` has ``key``, the ``order`` columns (unique per key, starting with
@@ -61,10 +58,9 @@ def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Seque
     integer ``cap`` (NULL counts as 0). Lines whose key has no capacity row
     must be removed by the caller. Adds ``outcome`` (ACCEPTED, LOW when the
     capacity left is below the quantity, BAD_QUANTITY when the quantity is not
-    positive) and ``after`` (capacity left after the line). When every key's
-    tail (from its first overrun on) has at most ``sequential_tail_rows`` rows,
-    tails are replayed in one ordered pass per key; otherwise they go through
-    the chunked transfer tables so a heavy key is split by time.
+    positive) and ``after`` (capacity left after the line). A key's tail
+    (from its first overrun on) goes through chunked transfer tables, so a
+    heavy key is split by time.
     """
     time_col = time_col or order[0]
     caps = capacity.select(key, F.coalesce(F.col(cap), F.lit(0)).cast("long").alias("_cap"))
@@ -98,12 +94,7 @@ def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Seque
     entry = (tail.filter(pos == F.col("_sat"))
              .select(key, (F.col("_cap") - F.col("_p_incl") + q).alias("_r")))
     tail = tail.join(entry, key)
-    longest = tail.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest <= sequential_tail_rows:
-        decided = _tail_pass(tail, key, order, qty)
-    else:
-        decided = _tail_fold(tail.withColumn("_chunk", time_bucket(F.col(time_col), chunk_seconds)), key, order,
-                             qty, held)
+    decided = _tail_fold(tail.withColumn("_chunk", time_bucket(F.col(time_col), chunk_seconds)), key, order, qty, held)
     # the result is written to the checkpoint folder, so the cached inputs can go
     result = cut_lineage(dead.unionByName(fast).unionByName(decided.select(*lines.columns, "outcome", "after")))
     for df in held:
@@ -162,38 +153,6 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                          "_seq": pdf["_seq"].to_numpy(), "outcome": outcomes, "after": after})
 
 
-def _tail_pass(tail: DataFrame, key: str, order: Sequence[str], qty: str) -> DataFrame:
-    """Replay every key's tail in one ordered pass from its entry state.
-
-    Used when the longest tail is small enough for one task; heavier tails go
-    through the chunked transfer tables of :func:`_tail_fold`.
-    """
-    t = (tail.withColumn("_key", F.col(key).cast("long")).withColumn("_q", F.col(qty).cast("long"))
-         .withColumn("_entry", F.col("_r")))
-    slim = t.select("_key", *order, "_q", "_entry")
-    fields = [T.StructField("_key", T.LongType())] + [tail.schema[c] for c in order] + [
-        T.StructField("outcome", T.StringType()), T.StructField("after", T.LongType())]
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = int(pdf["_entry"].iloc[0])
-        outcomes, after = [], []
-        for qv in pdf["_q"].to_numpy(dtype=np.int64):
-            if qv <= 0:
-                outcomes.append(BAD)
-            elif state >= qv:
-                state -= int(qv)
-                outcomes.append(ACCEPTED)
-            else:
-                outcomes.append(LOW)
-            after.append(state)
-        out = pdf[["_key", *order]].copy()
-        out["outcome"], out["after"] = outcomes, after
-        return out
-
-    decided = map_sorted_groups(slim, ["_key"], list(order), replay, T.StructType(fields))
-    return t.join(decided, ["_key", *order])
-
-
 def _tail_fold(tail: DataFrame, key: str, order: Sequence[str], qty: str, held: list) -> DataFrame:
     # (key, chunk, seq) identifies a line exactly and deterministically, so the
     # replayed outcomes join back without relying on generated row ids
