@@ -96,6 +96,18 @@ def dispense_stock(db: ClinicTables) -> Applied:
     return Applied(out, {"drug": _stock_after(db.drug, decided)})
 
 
+def dispense_shortfall(db: ClinicTables) -> DataFrame:
+    """Per stored drug: lines and units of the logged saves that stock could not cover, the first, and the stock left."""
+    applied = dispense_stock(db)
+    times = db.requests("save").select("request_id", "request_time")
+    short = (applied.outcomes.where("outcome = 'LOW_STOCK' and quantity > 0").join(times, "request_id").groupBy("drug_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.min("request_time").alias("first_short")))
+    return applied.tables["drug"].join(short, "drug_id", "left").select(
+        "drug_id", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("short_lines"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("short_units"), "first_short",
+        F.coalesce("stock", F.lit(0)).cast("int").alias("stock_left"))
+
+
 def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
     """Whole-save outcome: NOT_FOUND, FORBIDDEN, MALFORMED, BAD_DATA or SAVED."""
     reg = db.registration.select("registration_id", "schedule_id", F.lit(True).alias("_reg"))

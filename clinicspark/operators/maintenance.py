@@ -198,7 +198,7 @@ def edit_patients(db: ClinicTables, req: DataFrame) -> Applied:
     """
     applied = update_rows(db, req, "patient")
     patient = applied.tables["patient"]
-    edited = req.select("patient_id").distinct()
+    edited = req.where(F.size(violations(req, "patient")) == 0).select("patient_id").distinct()
     relinked = link_accounts(db, patient.join(edited, "patient_id", "left_semi"))
     first_acc = (db.sys_user.filter(F.col("id_card").isNotNull()).groupBy("id_card")
                  .agg(F.min("id").alias("_uid")))

@@ -6,7 +6,7 @@ reduced to one row per parent before any join, so no join multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicspark import codes
@@ -156,3 +156,51 @@ def approx_fee_quantiles_by_department(db: ClinicTables, accuracy: int = 10_000)
         F.count(F.lit(1)).alias("visits"),
         F.percentile_approx("charge", 0.5, accuracy).alias("p50"),
         F.percentile_approx("charge", 0.9, accuracy).alias("p90"))
+
+
+def bill_reconciliation(db: ClinicTables) -> DataFrame:
+    """Per visit and fee type: what was due at current prices, what was billed, and how they compare.
+
+    A null price or fee leaves the amount due unknown. Drug lines count their quantity, examinations are one unit,
+    those with result '无' were not performed, and cancelled visits owe no registration fee.
+    """
+    live = db.registration.where(F.col("visit_status").isNotNull() & (F.col("visit_status") != codes.CANCELLED))
+    fees = live.join(db.schedule, "schedule_id").select("registration_id", F.lit(codes.FEE_REGISTRATION).alias("fee_type"), F.col("reg_fee").alias("cost"))
+    drugs = db.medication_detail.join(db.drug, "drug_id").select(
+        "registration_id", F.lit(codes.FEE_DRUG).alias("fee_type"), (F.col("price") * F.col("quantity")).alias("cost"))
+    done = db.check_detail.where(~F.col("result").eqNullSafe(codes.NONE_RESULT))
+    checks = done.join(db.check_item, "item_id").select("registration_id", F.lit(codes.FEE_CHECK).alias("fee_type"), F.col("price").alias("cost"))
+    key = ["registration_id", "fee_type"]
+    due = fees.unionByName(drugs).unionByName(checks).where("registration_id is not null").groupBy(*key).agg(
+        F.when(F.count("cost") == F.count(F.lit(1)), F.sum("cost")).alias("due"), F.lit(True).alias("_charged"))
+    kinds = [codes.FEE_REGISTRATION, codes.FEE_DRUG, codes.FEE_CHECK]
+    billed = db.payment.where(F.col("registration_id").isNotNull() & F.col("fee_type").isin(*kinds)).groupBy(*key).agg(
+        F.sum(F.col("insurance_amount") + F.col("self_pay_amount")).alias("billed"), F.count(F.lit(1)).alias("payments"))
+    both = due.join(billed, key, "full").select(
+        *key, F.when(F.col("_charged"), F.col("due")).otherwise(0.0).alias("due"),
+        F.coalesce("billed", F.lit(0.0)).alias("billed"), F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"))
+    finding = (F.when(F.col("due").isNull(), "UNPRICED").when(F.abs(F.col("due") - F.col("billed")) < 0.005, "MATCH")
+               .when(F.col("payments") == 0, "UNBILLED").when(F.col("billed") < F.col("due"), "UNDERBILLED")
+               .otherwise("OVERBILLED"))
+    return both.withColumn("finding", finding)
+
+
+def weekly_diagnoses(db: ClinicTables) -> DataFrame:
+    """Per week, department and diagnosis: the visits whose record names it, and their patients.
+
+    A record may name several diagnoses, parted by either semicolon. Records of visits whose department isn't known
+    count under '-'.
+    """
+    def stripped(column) -> Column:
+        return F.regexp_replace(column, r"^[\s\u3000]+|[\s\u3000]+$", "")
+
+    named = db.medical_record.select(
+        "registration_id", F.date_trunc("week", "visit_time").cast("date").alias("week"),
+        F.explode(F.array_distinct(F.transform(F.split("diagnosis", "[；;]"), stripped))).alias("diagnosis")).where("diagnosis != ''")
+    visits = (db.registration.select("registration_id", "patient_id", "schedule_id")
+              .join(db.schedule.select("schedule_id", "doctor_id"), "schedule_id", "left")
+              .join(db.doctor.select("doctor_id", stripped(F.col("department")).alias("department")), "doctor_id", "left"))
+    return (named.join(visits, "registration_id", "left")
+            .withColumn("department", F.when(F.col("department") != "", F.col("department")).otherwise("-"))
+            .groupBy("week", "department", "diagnosis")
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("patient_id").alias("patients")))

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.functions.labels import day_label
+from clinicspark.operators.applied import Applied
+from clinicspark.operators.ordering import with_new_keys
 from clinicspark.operators.quality import violations, with_active_doctor
 from clinicspark.sources.tables import ClinicTables
 
-# catalogues longer than this are joined without a broadcast
-BROADCAST_CATALOG_LIMIT = 200_000
+# the catalogue is cut into this many parts, so that pairing it with departments is spread over tasks
+CATALOG_PARTS = 64
 
 
 def department_calendar(db: ClinicTables, as_of: str, days: int = 7) -> DataFrame:
@@ -190,8 +192,21 @@ def _fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["request_id", "outcome"])
 
 
-def add_schedules(db: ClinicTables, req: DataFrame, mode: str = "row") -> DataFrame:
-    """Outcomes of inserting proposed sessions.
+def append_sessions(db: ClinicTables, sessions: DataFrame) -> DataFrame:
+    """The schedule table with new sessions added under new keys, numbered by date, doctor and slot."""
+    keyed = with_new_keys(sessions, db.schedule, "schedule_id", [F.col("date"), F.col("doctor_id"), F.col("time_slot")],
+                          F.unix_date("date"))
+    return db.schedule.unionByName(keyed.select(*db.schedule.columns))
+
+
+def _inserted(db: ClinicTables, req: DataFrame, outcomes: DataFrame) -> Applied:
+    accepted = req.join(outcomes.where("outcome = 'ACCEPTED'").select("request_id"), "request_id", "left_semi")
+    return Applied(outcomes, {"schedule": append_sessions(
+        db, accepted.withColumn("remain_slots", F.col("total_slots")).drop("request_id"))})
+
+
+def add_schedules(db: ClinicTables, req: DataFrame, mode: str = "row") -> Applied:
+    """Insert proposed sessions; outcomes and the schedule table with the accepted ones.
 
     ``req``: request_id, doctor_id, date, time_slot, room_address, reg_fee,
     total_slots. First outcome that applies: INVALID (form rules, active
@@ -212,11 +227,11 @@ def add_schedules(db: ClinicTables, req: DataFrame, mode: str = "row") -> DataFr
         out = flagged.crossJoin(F.broadcast(any_conflict)).withColumn(
             "outcome", F.coalesce(F.col("_base"),
                                   F.when(F.coalesce("_any", F.lit(False)), "BATCH_REJECTED").otherwise("ACCEPTED")))
-        return out.select("request_id", "outcome", "doctor_id", "date", "time_slot")
+        return _inserted(db, req, out.select("request_id", "outcome", "doctor_id", "date", "time_slot"))
     cols = ["request_id", "doctor_id", "date", "time_slot", "room_address", "invalid",
             F.col("_doc_held").alias("doc_held"), F.col("_room_held").alias("room_held")]
     folded = marked.select(*cols).groupBy("date", "time_slot").applyInPandas(_fold_slot, _OUTCOME_SCHEMA)
-    return folded.join(req.select("request_id", "doctor_id", "date", "time_slot"), "request_id")
+    return _inserted(db, req, folded.join(req.select("request_id", "doctor_id", "date", "time_slot"), "request_id"))
 
 
 def edit_schedules(db: ClinicTables, req: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -253,8 +268,7 @@ def formulary_options(db: ClinicTables, formulary: DataFrame) -> DataFrame:
 
     ``formulary``: department, kind ('drug' or 'check'), item_name.
     Departments are those of doctors. The whole-catalogue fallback pairs
-    departments with a catalogue that does not grow with visit data; its size
-    is checked before it is broadcast.
+    departments with the catalogue part by part, each part a join key.
     """
     catalog = (db.drug.select(F.lit("drug").alias("kind"), F.col("drug_id").alias("item_id"), "name")
                .unionByName(db.check_item.select(F.lit("check").alias("kind"), "item_id", "name")))
@@ -265,7 +279,6 @@ def formulary_options(db: ClinicTables, formulary: DataFrame) -> DataFrame:
               .select("department", formulary["kind"], "item_id"))
     kinds = depts.select("department", F.explode(F.array(F.lit("drug"), F.lit("check"))).alias("kind"))
     unlisted = kinds.join(listed_pairs, ["department", "kind"], "left_anti")
-    n = catalog.count()
-    side = F.broadcast(catalog) if n <= BROADCAST_CATALOG_LIMIT else catalog
-    whole = unlisted.join(side, "kind").select("department", "kind", "item_id")
+    parts = unlisted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CATALOG_PARTS - 1))))
+    whole = parts.join(catalog.withColumn("_part", F.pmod("item_id", F.lit(CATALOG_PARTS)).cast("int")), ["kind", "_part"]).select("department", "kind", "item_id")
     return listed.unionByName(whole).distinct()

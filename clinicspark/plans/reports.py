@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicspark.operators import access, billing, quality, reports, scheduling, search, visits
 from clinicspark.operators.consultation import parse_order_tokens as _parse_tokens
 from clinicspark.operators.consultation import record_checks as _record_checks
+from clinicspark.session import work_dir
+from clinicspark.sources.snapshots import write_snapshot
 from clinicspark.sources.tables import ClinicTables
 
 # the working day the daily jobs report for (invoice issue date, worklists, calendar)
@@ -214,9 +216,11 @@ def record_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts whose patient link changes when every patient is linked by id_card."""
+    """Link every patient by id_card, write the accounts, and return those whose link changes."""
     from clinicspark.operators.maintenance import link_accounts as link
-    return link(_db(spark, root)).outcomes
+    applied = link(_db(spark, root))
+    write_snapshot(spark, applied.tables, work_dir(spark, "link_accounts"))
+    return applied.outcomes
 
 
 def department_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -253,3 +257,11 @@ def approx_distinct_patients_by_department(spark: SparkSession, root: str) -> Da
 
 def approx_fee_quantiles_by_department(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_fee_quantiles_by_department(_db(spark, root))
+
+
+def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reports.bill_reconciliation(_db(spark, root))
+
+
+def weekly_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_diagnoses(_db(spark, root))

@@ -9,7 +9,6 @@ folder that is simply written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicspark.sources.tables import SCHEMAS, ClinicTables, conform, table_path
 
@@ -25,15 +24,25 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], path: str,
     """
     partitions = partitions or {}
     for name, df in tables.items():
-        out = conform(df, name) if name in SCHEMAS else df
-        if name in partitions:
-            out = out.repartition(partitions[name], out.columns[0])
-        out.write.mode("overwrite").parquet(table_path(path, name))
-    manifest = spark.createDataFrame([(n,) for n in sorted(tables)], "table_name string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/{MANIFEST}")
+        write_table(df, name, path, partitions.get(name))
+    seal_snapshot(spark, list(tables), path)
     return path
 
 
+def write_table(df: DataFrame, name: str, path: str, partitions: int | None = None) -> None:
+    """Write one table of a snapshot that is sealed later."""
+    out = conform(df, name) if name in SCHEMAS else df
+    if partitions:
+        out = out.repartition(partitions, out.columns[0])
+    out.write.mode("overwrite").parquet(table_path(path, name))
+
+
+def seal_snapshot(spark: SparkSession, names: list[str], path: str) -> None:
+    """Name the tables of a snapshot once all are written; only then does it count."""
+    manifest = spark.createDataFrame([(n,) for n in sorted(names)], "table_name string")
+    manifest.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/{MANIFEST}")
+
+
 def snapshot_tables(spark: SparkSession, path: str) -> list[str]:
     """Names of the tables of a sealed snapshot; raises if it is not sealed."""
     try:
@@ -53,7 +62,3 @@ def write_json(df: DataFrame, path: str, key: str | None = None) -> None:
     """Write rows as JSON lines (UTF-8, non-ASCII text kept), sorted by ``key`` within files."""
     out = df.sortWithinPartitions(key) if key else df
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

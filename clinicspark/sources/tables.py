@@ -8,6 +8,8 @@ under a root folder; the folder may be local or any Hadoop-compatible store.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -144,6 +146,10 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+# tables with a column that old exports lack and that has a default
+DEFAULTED_TABLES = ("sys_user", "medication_detail", "check_detail")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -178,8 +184,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Full typed scan of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Full typed scan of one table with its declared schema.
+
+    Old exports lack some columns that have defaults; for tables with such
+    columns a file's own column names tell whether the default applies.
+    """
+    path, declared = table_path(root, name), SCHEMAS[name]
+    if name in DEFAULTED_TABLES:
+        held = set(spark.read.parquet(path).columns)
+        declared = StructType([f for f in declared.fields if f.name in held])
+    return conform(spark.read.schema(declared).parquet(path), name)
+
+
+def load_exports(spark: SparkSession, roots: list[str], name: str) -> DataFrame:
+    """One table from several exports, each with the columns it has; no row is merged or dropped."""
+    return reduce(DataFrame.unionByName, [load_table(spark, root, name) for root in roots])
 
 
 class ClinicTables:

@@ -70,9 +70,9 @@ def test_conflicts_and_row_versus_statement_inserts(spark):
          (12, 3, day("2026-03-20"), "下午", "Y", 30.0, 10), (13, 1, day("2026-03-16"), "上午", "C", 30.0, 10)],
         "request_id long, doctor_id long, date date, time_slot string, room_address string, reg_fee double, "
         "total_slots int")
-    row = {r.request_id: r.outcome for r in scheduling.add_schedules(db, req, "row").collect()}
+    row = {r.request_id: r.outcome for r in scheduling.add_schedules(db, req, "row").outcomes.collect()}
     assert row == {10: "ACCEPTED", 11: "ROOM_CONFLICT", 12: "INVALID", 13: "DOCTOR_CONFLICT"}
-    stmt = {r.request_id: r.outcome for r in scheduling.add_schedules(db, req, "statement").collect()}
+    stmt = {r.request_id: r.outcome for r in scheduling.add_schedules(db, req, "statement").outcomes.collect()}
     assert stmt == {10: "BATCH_REJECTED", 11: "BATCH_REJECTED", 12: "INVALID", 13: "DOCTOR_CONFLICT"}
 
 
