@@ -59,9 +59,11 @@ def mark_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                           partitions: int | None = None) -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the compared text.
 
-    Texts are equal when they are the same after lower-casing A-Z. Spark samples splitters, cuts (text, id) into
-    ranges and sorts each on disk where needed; a group of copies may span many ranges. Neighbours are compared in
-    full, and the few runs at the edges of ranges are joined up afterwards. ``keep`` is ``smallest`` or ``largest``.
+    Texts are equal when they are the same after lower-casing A-Z. Spark samples splitters, cuts the texts
+    into ranges and sorts each on disk where needed; a group of copies may span many ranges. The driver holds the
+    samples, so splitters are the first 64 characters, a 64-bit hash and the id, never whole texts. Neighbours are
+    compared in full, and the few runs at the edges of ranges are joined up afterwards. Only where a range ends among
+    different texts that share both beginning and hash could a group stay in two parts; different texts never join. ``keep`` is ``smallest`` or ``largest``.
 
     Null texts count as empty. Rows that share both text and id are one group, of which exactly one row is kept.
     A row without an id stays only if its group has no id at all. An empty table gives no rows; columns other than
@@ -71,10 +73,11 @@ def mark_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     order = F.col("id").desc_nulls_first() if keep == "smallest" else F.col("id").asc_nulls_first()
     normal = docs.select(F.col(doc_id).cast("bigint").alias("id"),
                          F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER).alias("text"))
-    keys = (F.col("text"), order)
+    normal = normal.withColumns({"head": F.substring("text", 1, 64), "print": F.xxhash64("text")})
+    keys = (F.col("head"), F.col("print"), order)
     ranged = normal.repartitionByRange(partitions, *keys) if partitions else normal.repartitionByRange(*keys)
     path = work_dir(spark, "exact-duplicates")
-    ranged.sortWithinPartitions(*keys).mapInArrow(_compare_neighbours, _DDL).write.parquet(path)
+    ranged.sortWithinPartitions("head", "print", "text", order).select("id", "text").mapInArrow(_compare_neighbours, _DDL).write.parquet(path)
     rows = spark.read.parquet(path)
 
     in_order = Window.orderBy("part", "run")
