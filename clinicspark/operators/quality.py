@@ -28,6 +28,7 @@ class Field:
     max_value: float | None = None
     allowed: tuple[str, ...] | None = None
     number: bool = False
+    length: int | None = None
 
 
 def _text(name: str, max_len: int, required: bool = True) -> Field:
@@ -54,6 +55,8 @@ FORM_RULES: dict[str, tuple[Field, ...]] = {
         _text("name", 50), _text("gender", 10), Field("birth_date"), _text("contact", 20),
         _text("id_card", 20), _text("insurance_card", 20), _num("insurance_balance"),
     ),
+    "account": (_text("username", 64), Field("password_hash")),
+    "sign_up": (_text("username", 64), Field("password_hash"), Field("id_card", length=18)),
     "schedule": (
         _num("doctor_id"), Field("date"), Field("time_slot", allowed=codes.SLOTS),
         _text("room_address", 100), _num("reg_fee", 0), _num("total_slots", 1),
@@ -61,9 +64,7 @@ FORM_RULES: dict[str, tuple[Field, ...]] = {
 }
 
 
-def _violation(f: Field, df: DataFrame) -> Column:
-    c = F.col(f.name)
-    dtype = df.schema[f.name].dataType.simpleString()
+def _violation(f: Field, c: Column, dtype: str) -> Column:
     if f.number:
         missing = c.isNull() | (c == 0)
     elif dtype == "string":
@@ -74,6 +75,8 @@ def _violation(f: Field, df: DataFrame) -> Column:
     kind = "range"
     if f.max_len is not None:
         bad, kind = F.length(c) > f.max_len, "too_long"
+    elif f.length is not None:
+        bad, kind = F.length(c) != f.length, "length"
     elif f.allowed is not None:
         bad = ~c.isin(*f.allowed)
     elif f.min_value is not None or f.max_value is not None:
@@ -95,7 +98,7 @@ def violations(df: DataFrame, kind: str, active_doctors: DataFrame | None = None
     For sessions, pass ``active_doctors`` joined as column ``_doctor_active``
     (see :func:`validate_rows`).
     """
-    parts = [_violation(f, df) for f in FORM_RULES[kind]]
+    parts = [_violation(f, F.col(f.name), df.schema[f.name].dataType.simpleString()) for f in FORM_RULES[kind]]
     if kind == "schedule":
         doc = F.col("doctor_id")
         not_active = ~F.coalesce(F.col("_doctor_active"), F.lit(False))
@@ -104,6 +107,13 @@ def violations(df: DataFrame, kind: str, active_doctors: DataFrame | None = None
     return F.array_sort(F.array_compact(F.array(*parts)))
 
 
+def posted_violations(df: DataFrame, rules: str, form: str) -> Column:
+    """Like :func:`violations`, for the fields of the struct column ``form``; a missing form lacks every field."""
+    types = df.schema[form].dataType
+    return F.array_compact(F.array(*[_violation(f, F.col(form)[f.name], types[f.name].dataType.simpleString())
+                                     for f in FORM_RULES[rules]]))
+
+
 def with_active_doctor(df: DataFrame, doctors: DataFrame) -> DataFrame:
     """Mark rows whose doctor_id names a doctor with status exactly ACTIVE."""
     active = (doctors.filter(F.col("status") == codes.ACTIVE).select("doctor_id")

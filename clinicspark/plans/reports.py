@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicspark.operators import access, billing, quality, reports, scheduling, search, visits
+from clinicspark.operators import access, billing, forms, quality, reports, scheduling, search, visits
 from clinicspark.operators.consultation import parse_order_tokens as _parse_tokens
 from clinicspark.operators.consultation import record_checks as _record_checks
 from clinicspark.session import work_dir
@@ -200,6 +200,10 @@ def validate_schedule_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_schedule_rows(_db(spark, root))
 
 
+def validate_form_posts(spark: SparkSession, root: str) -> DataFrame:
+    return forms.validate_form_posts(_db(spark, root))
+
+
 def duplicate_patients_by_id_card(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_patients_by_id_card(_db(spark, root))
 

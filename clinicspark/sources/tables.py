@@ -101,6 +101,20 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+
+def _form(table: str, *without: str) -> StructType:
+    return StructType([f for f in SCHEMAS[table].fields if f.name not in without])
+
+
+# sign-up and maintenance forms: the row to change, and the fields of the one form that was posted
+SCHEMAS["form_log"] = _struct(
+    ("post_id", L, True), ("posted_at", TS, True), ("user_id", L, True), ("action", S, True),
+    ("doctor_id", L, True), ("patient_id", L, True), ("drug_id", L, True), ("item_id", L, True),
+    ("account", _form("sys_user", "id", "role", "patient_id"), True),
+    ("doctor", _form("doctor", "doctor_id", "user_id"), True), ("patient", _form("patient", "patient_id"), True),
+    ("drug", _form("drug", "drug_id"), True), ("check_item", _form("check_item", "item_id"), True),
+)
+
 STORED_TABLES = (
     "sys_user", "doctor", "patient", "schedule", "registration", "medical_record",
     "drug", "check_item", "payment", "medication_detail", "check_detail",
