@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clinicspark import codes
 from clinicspark.functions.labels import date_text
 from clinicspark.functions.text import contains_pattern
-from clinicspark.operators.ordering import bucketed_rank, desc_time_bucket
+from clinicspark.operators.ordering import bucketed_rank, desc_time_bucket, join_known
 from clinicspark.sources.tables import ClinicTables
 
 # tables are cut into this many parts, so that pairing them with admins is spread over tasks
@@ -207,13 +207,11 @@ def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
                                      F.lit(True).alias("_sched_found"))
 
     r = (req.select("request_id", "user_id", "action", "schedule_id", "registration_id", "payment_id")
-         .join(acc, "user_id", "left")
-         .join(reg, "registration_id", "left")
-         .join(sched, "_reg_schedule", "left")
-         .join(doc_user, "_sess_doctor", "left")
-         .join(pay, "payment_id", "left")
-         .join(pay_reg, "_pay_reg", "left")
-         .join(sched_found, F.col("schedule_id") == F.col("_book_schedule"), "left"))
+         .withColumn("_book_schedule", F.col("schedule_id")))
+    # most requests name one kind of target only; the keys they lack are NULL
+    for found, key in ((acc, "user_id"), (reg, "registration_id"), (sched, "_reg_schedule"),
+                       (doc_user, "_sess_doctor"), (pay, "payment_id"), (pay_reg, "_pay_reg"), (sched_found, "_book_schedule")):
+        r = join_known(r, found, key, "request_id")
 
     role = F.col("_role")
     is_admin, is_doctor, is_patient = (role == codes.ROLE_ADMIN), (role == codes.ROLE_DOCTOR), \

@@ -15,7 +15,7 @@ from clinicspark import codes
 from clinicspark.functions.tokens import parse_check_token, parse_medication_token
 from clinicspark.operators.applied import Applied
 from clinicspark.operators.folds import ACCEPTED, BAD, LOW, greedy_consume
-from clinicspark.operators.ordering import time_bucket, with_new_keys
+from clinicspark.operators.ordering import with_new_keys
 from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import RECORD_FIELDS, ClinicTables
 
@@ -134,7 +134,7 @@ def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
     return c.withColumn("outcome", outcome)
 
 
-def save_consultations(db: ClinicTables, bucket_seconds: int = 60) -> Applied:
+def save_consultations(db: ClinicTables) -> Applied:
     """Apply the logged consultation saves in (request_time, request_id) order.
 
     A SAVED save upserts the medical record (visit_time = request_time),
@@ -184,12 +184,12 @@ def save_consultations(db: ClinicTables, bucket_seconds: int = 60) -> Applied:
         amount("_ccost", F.col("_ccost") - F.col("_cins")).alias("check_self_pay"),
         "request_time",
     ))
-    tables = _save_tables(db, ok, kept_meds, checks, out, decided, bucket_seconds)
+    tables = _save_tables(db, ok, kept_meds, checks, out, decided)
     return Applied(out.drop("request_time"), tables)
 
 
 def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks: DataFrame, out: DataFrame,
-                 decided: DataFrame, bucket_seconds: int) -> dict[str, DataFrame]:
+                 decided: DataFrame) -> dict[str, DataFrame]:
     """New versions of the tables a batch of saves changes."""
     last = Window.partitionBy("registration_id").orderBy(F.col("request_time").desc(), F.col("request_id").desc())
     final = (ok.withColumn("_n", F.row_number().over(last)).filter("_n = 1")
@@ -200,16 +200,15 @@ def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks:
                           *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS])
     medical_record = db.medical_record.join(touched, "registration_id", "left_anti").unionByName(record)
 
-    bucket = time_bucket(F.col("request_time"), bucket_seconds)
     new_meds = kept_meds.join(final.select("request_id"), "request_id", "left_semi")
     new_meds = with_new_keys(new_meds, db.medication_detail, "detail_id",
-                             [F.col(c) for c in ORDER], bucket).select(
+                             [F.col(c) for c in ORDER]).select(
         "detail_id", "registration_id", "drug_id", F.col("quantity").cast("int"))
     medication_detail = (db.medication_detail.join(touched, "registration_id", "left_anti")
                          .unionByName(new_meds))
 
     new_checks = checks.join(final.select("request_id"), "request_id", "left_semi")
-    new_checks = with_new_keys(new_checks, db.check_detail, "check_id", [F.col(c) for c in ORDER], bucket).select(
+    new_checks = with_new_keys(new_checks, db.check_detail, "check_id", [F.col(c) for c in ORDER]).select(
         "check_id", "registration_id", "item_id", "result", F.col("quantity").cast("int"))
     check_detail = db.check_detail.join(touched, "registration_id", "left_anti").unionByName(new_checks)
 
@@ -223,7 +222,7 @@ def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks:
         F.lit(codes.FEE_CHECK).alias("fee_type"), F.col("check_insurance").alias("insurance_amount"),
         F.col("check_self_pay").alias("self_pay_amount"))
     pays = with_new_keys(drug_pay.unionByName(check_pay), db.payment, "payment_id",
-                         [F.col("request_time"), F.col("request_id"), F.col("_k")], bucket).select(
+                         [F.col("request_time"), F.col("request_id"), F.col("_k")]).select(
         "payment_id", "registration_id", "fee_type", "insurance_amount", "self_pay_amount",
         F.lit(codes.METHOD_PENDING).alias("pay_method"), F.col("request_time").alias("pay_time"),
         F.lit(codes.PENDING).alias("pay_status"))

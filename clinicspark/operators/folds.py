@@ -39,8 +39,7 @@ from clinicspark.session import cut_lineage, reuse
 
 ACCEPTED, LOW, BAD = "ACCEPTED", "LOW", "BAD_QUANTITY"
 
-# default width of an order bucket for running sums, and of a tail chunk, in seconds
-BUCKET_SECONDS = 3600
+# default width of a tail chunk, in seconds
 CHUNK_SECONDS = 86_400
 
 
@@ -49,8 +48,7 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 
 def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Sequence[str], qty: str,
-                   cap: str, time_col: str | None = None, bucket_seconds: int = BUCKET_SECONDS,
-                   chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+                   cap: str, time_col: str | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Outcome of every line consuming integer capacity per ``key`` in ``order``.
 
     ``lines`` has ``key``, the ``order`` columns (unique per key, starting with
@@ -68,8 +66,7 @@ def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Seque
     q = F.col(qty)
     demand = F.when(q > 0, q).otherwise(F.lit(0)).cast("long")
     ordered = [F.col(c) for c in order]
-    run = bucketed_running_sum(base, [key], ordered, time_bucket(F.col(time_col), bucket_seconds), demand,
-                               "_p_incl", inclusive=True)
+    run = bucketed_running_sum(base, [key], ordered, demand, "_p_incl", inclusive=True)
     over = (q > 0) & (F.col("_p_incl") > F.col("_cap")) & (F.col("_cap") > 0)
     sat = (run.filter(over).groupBy(key)
            .agg(F.min(_order_struct(order)).alias("_sat"))

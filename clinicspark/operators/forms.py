@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinicspark import codes
 from clinicspark.operators.applied import Applied
-from clinicspark.operators.ordering import time_bucket, with_new_keys
+from clinicspark.operators.ordering import with_new_keys
 from clinicspark.operators.quality import posted_violations
 from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import KEYS, SCHEMAS, ClinicTables
@@ -45,7 +45,6 @@ TARGETS = {
 UNIQUE = {"sign_up": "account.username", "add_doctor_account": "account.username", "add_doctor": "doctor.phone",
           "add_patient": "patient.id_card"}
 FORMS = ("account", "doctor", "patient", "drug", "check_item")
-DAY_SECONDS = 86_400
 
 
 def _by_action(choices: dict[str, Column]) -> Column:
@@ -144,8 +143,7 @@ def apply_form_posts(db: ClinicTables) -> Applied:
     done = posts.where("outcome = 'APPLIED'")
 
     def added(kind: str, *actions: str) -> DataFrame:
-        return with_new_keys(done.where(F.col("action").isin(*actions)), db.table(kind), KEYS[kind], [F.col("posted_at"), F.col("post_id")],
-                             time_bucket(F.col("posted_at"), DAY_SECONDS))
+        return with_new_keys(done.where(F.col("action").isin(*actions)), db.table(kind), KEYS[kind], [F.col("posted_at"), F.col("post_id")])
 
     accounts = cut_lineage(added("sys_user", "sign_up", "add_doctor_account").select("id", "post_id", "at", "action", "target", "account"))
     patients = cut_lineage(added("patient", "add_patient").select("patient_id", "post_id", "at", "patient"))

@@ -24,10 +24,6 @@ def _form_fields(kind: str) -> list[str]:
     return [f.name for f in FORM_RULES[kind]]
 
 
-def _key_bucket(col: str) -> Column:
-    return F.floor(F.col(col) / F.lit(1 << 16))
-
-
 def _unique_outcome(req: DataFrame, ok: Column, stored_values: DataFrame, column: str, taken: str) -> DataFrame:
     """INVALID, ``taken`` or ACCEPTED where the first valid request per value wins.
 
@@ -53,7 +49,7 @@ def add_doctors(db: ClinicTables, req: DataFrame) -> Applied:
     ok = F.size(violations(req, "doctor")) == 0
     r = _unique_outcome(req, ok, db.doctor, "phone", "DUPLICATE_PHONE")
     acc = r.filter(F.col("outcome") == "ACCEPTED")
-    new = with_new_keys(acc, db.doctor, "doctor_id", [F.col("request_id")], _key_bucket("request_id"))
+    new = with_new_keys(acc, db.doctor, "doctor_id", [F.col("request_id")])
     new = new.select(*[c for c in SCHEMAS["doctor"].fieldNames() if c != "user_id"],
                      F.lit(None).cast("long").alias("user_id"))
     return Applied(r.select("request_id", "outcome"), {"doctor": db.doctor.unionByName(new)})
@@ -90,8 +86,7 @@ def add_patients(db: ClinicTables, req: DataFrame) -> Applied:
     ok = F.size(violations(req, "patient")) == 0
     r = _unique_outcome(req, ok, db.patient, "id_card", "DUPLICATE_ID_CARD")
     acc = r.filter(F.col("outcome") == "ACCEPTED")
-    new = with_new_keys(acc.drop("patient_id"), db.patient, "patient_id", [F.col("request_id")],
-                        _key_bucket("request_id"))
+    new = with_new_keys(acc.drop("patient_id"), db.patient, "patient_id", [F.col("request_id")])
     first_acc = (db.sys_user.filter(F.col("id_card").isNotNull()).groupBy("id_card")
                  .agg(F.min("id").alias("linked_user_id")))
     new = new.join(first_acc, "id_card", "left")
@@ -119,7 +114,7 @@ def add_catalog_rows(db: ClinicTables, req: DataFrame) -> Applied:
         outs.append(checked.select("kind", "request_id", "outcome"))
         key = KEYS[kind]
         acc = checked.filter(F.col("outcome") == "ACCEPTED").drop(key)
-        new = with_new_keys(acc, db.table(kind), key, [F.col("request_id")], _key_bucket("request_id"))
+        new = with_new_keys(acc, db.table(kind), key, [F.col("request_id")])
         tables[kind] = db.table(kind).unionByName(new.select(*SCHEMAS[kind].fieldNames()))
     return Applied(outs[0].unionByName(outs[1]), tables)
 
@@ -141,7 +136,7 @@ def register_accounts(db: ClinicTables, req: DataFrame) -> Applied:
     r = r.join(first_pat, "id_card", "left").withColumn(
         "linked_patient_id", F.when(F.col("outcome") == "ACCEPTED", F.col("linked_patient_id")))
     acc = r.filter(F.col("outcome") == "ACCEPTED")
-    new = with_new_keys(acc, db.sys_user, "id", [F.col("request_id")], _key_bucket("request_id")).select(
+    new = with_new_keys(acc, db.sys_user, "id", [F.col("request_id")]).select(
         "id", "username", F.coalesce("password_hash", F.lit("")).alias("password_hash")
         if "password_hash" in acc.columns else F.lit("").alias("password_hash"),
         F.lit(codes.ROLE_PATIENT).alias("role"), "id_card", F.col("linked_patient_id").alias("patient_id"))
@@ -157,7 +152,7 @@ def create_doctor_accounts(db: ClinicTables, req: DataFrame) -> Applied:
     """
     r = _unique_outcome(req, F.lit(True), db.sys_user, "username", "USERNAME_TAKEN")
     acc = r.filter(F.col("outcome") == "ACCEPTED")
-    new = with_new_keys(acc, db.sys_user, "id", [F.col("request_id")], _key_bucket("request_id"))
+    new = with_new_keys(acc, db.sys_user, "id", [F.col("request_id")])
     accounts = new.select("id", "username", F.lit("").alias("password_hash"), F.lit(codes.ROLE_DOCTOR).alias("role"),
                           F.lit(None).cast("string").alias("id_card"), F.lit(None).cast("long").alias("patient_id"))
     last = Window.partitionBy("doctor_id").orderBy(F.col("request_id").desc())

@@ -5,9 +5,9 @@ of a key to one task. When one key holds a large share of the data (one admin
 sees every visit; one rush session gets a fifth of all bookings) that task
 becomes the whole job. The helpers here compute the same numbers in two levels:
 
-1. rows are cut into buckets that follow the order (a day, a minute, a first
-   letter), and only the small table of counts per (key, bucket) is windowed
-   to get each bucket's offset;
+1. rows are cut into buckets that follow the order (ranges of about equal row
+   counts, or a day or first letter), and only the small table of counts per
+   (key, bucket) is windowed to get each bucket's offset;
 2. the exact rank inside a bucket is a window partitioned by (key, bucket).
 
 A bucket must never decrease along the requested order within a key.
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicspark.session import cut_lineage
+
 _B, _N, _OFF = "_bucket", "_bucket_rows", "_bucket_offset"
 
 
@@ -35,13 +37,29 @@ def _join_offsets(df: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> Dat
     return out
 
 
-def bucketed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with a bucket for each range of about equal row counts along ``keys`` and ``order``.
+
+    Splitters come from a sample, so a rush on one key is cut wherever it is dense. The rows are stored, because
+    other splitters would be drawn if they were computed again.
+    """
+    return cut_lineage(df.repartitionByRange(*_cols(keys), *order).withColumn(_B, F.spark_partition_id()))
+
+
+def join_known(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join on ``key``; rows of ``left`` without a key are dealt by ``spread`` instead of meeting in one task."""
+    keyed = left.withColumns({"_on": F.coalesce(key, spread), "_keyed": F.col(key).isNotNull()})
+    found = right.withColumnRenamed(key, "_on").withColumn("_keyed", F.lit(True))
+    return keyed.join(found, ["_on", "_keyed"], "left").drop("_on", "_keyed")
+
+
+def bucketed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column | None = None,
                   name: str = "row_rank") -> DataFrame:
     """Add ``name`` = row_number() over (partition by keys order by order), from 1.
 
-    ``bucket`` is a sortable Column, ascending along ``order``, never NULL.
+    ``bucket`` is a sortable Column, ascending along ``order``, never NULL; without it the rows are cut into ranges.
     """
-    b = df.withColumn(_B, bucket)
+    b = _in_ranges(df, keys, order) if bucket is None else df.withColumn(_B, bucket)
     counts = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
@@ -50,14 +68,14 @@ def bucketed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     return ranked.withColumn(name, (F.col(_OFF) + F.row_number().over(inner)).cast("int")).drop(_B, _OFF)
 
 
-def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
-                         value: Column, name: str, inclusive: bool = False) -> DataFrame:
+def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str,
+                         inclusive: bool = False) -> DataFrame:
     """Add ``name`` = sum(value) over the rows of the same keys that come earlier.
 
     With ``inclusive`` the row itself is counted too. ``order`` must be a total
     order within a key (end it with a unique column) so the sum is exact.
     """
-    b = df.withColumn(_B, bucket).withColumn("_v", value)
+    b = _in_ranges(df.withColumn("_v", value), keys, order)
     sums = b.groupBy(*keys, _B).agg(F.sum("_v").alias(_N))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, _B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
@@ -69,15 +87,14 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return out.withColumn(name, F.col(_OFF) + local).drop(_B, _OFF, "_v")
 
 
-def with_new_keys(rows: DataFrame, existing: DataFrame, key: str, order: list,
-                  bucket) -> DataFrame:
+def with_new_keys(rows: DataFrame, existing: DataFrame, key: str, order: list) -> DataFrame:
     """Give ``rows`` keys above every stored key, numbered in ``order``.
 
     The largest stored key is one scalar; the numbering is a bucketed rank
     (above), so no single task sees all rows.
     """
     top = existing.agg(F.max(key).alias("_top")).first()["_top"] or 0
-    ranked = bucketed_rank(rows, [], order, bucket, name="_seq")
+    ranked = bucketed_rank(rows, [], order, name="_seq")
     return ranked.withColumn(key, (F.lit(int(top)) + F.col("_seq")).cast("long")).drop("_seq")
 
 

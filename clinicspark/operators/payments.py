@@ -20,12 +20,10 @@ from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.operators.applied import Applied
-from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups, time_bucket
+from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups
 from clinicspark.session import cut_lineage, reuse
 from clinicspark.sources.tables import ClinicTables
 
-BUCKET_SECONDS = 3600
-
 
 def _settle_context(db: ClinicTables, req: DataFrame) -> DataFrame:
     pay = db.payment.select("payment_id", "registration_id", "insurance_amount",
@@ -78,8 +76,7 @@ def _settle_tail(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["request_id", "outcome", "balance_after"])
 
 
-def settle_payments(db: ClinicTables, req: DataFrame | None = None,
-                    bucket_seconds: int = BUCKET_SECONDS) -> Applied:
+def settle_payments(db: ClinicTables, req: DataFrame | None = None) -> Applied:
     """Apply payment requests in (request_time, request_id) order.
 
     Outcomes, first that applies: NOT_FOUND (no payment or registration),
@@ -98,7 +95,7 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None,
     active = F.col("_static").isNull()
     first_w = Window.partitionBy("patient_id", "payment_id", "_static").orderBy(*order)
     live = live.withColumn("_first", active & (F.row_number().over(first_w) == 1))
-    live = bucketed_running_sum(live, ["patient_id"], order, time_bucket(F.col("request_time"), bucket_seconds),
+    live = bucketed_running_sum(live, ["patient_id"], order,
                                 F.when(F.col("_first"), F.col("_amt")).otherwise(F.lit(0.0)), "_p_incl",
                                 inclusive=True)
     over = F.col("_first") & (F.col("_p_incl") > F.col("_b0"))

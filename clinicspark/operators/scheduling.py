@@ -194,8 +194,7 @@ def _fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def append_sessions(db: ClinicTables, sessions: DataFrame) -> DataFrame:
     """The schedule table with new sessions added under new keys, numbered by date, doctor and slot."""
-    keyed = with_new_keys(sessions, db.schedule, "schedule_id", [F.col("date"), F.col("doctor_id"), F.col("time_slot")],
-                          F.unix_date("date"))
+    keyed = with_new_keys(sessions, db.schedule, "schedule_id", [F.col("date"), F.col("doctor_id"), F.col("time_slot")])
     return db.schedule.unionByName(keyed.select(*db.schedule.columns))
 
 

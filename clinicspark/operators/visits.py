@@ -89,7 +89,7 @@ def visit_record(db: ClinicTables) -> DataFrame:
     drug = db.drug.select("drug_id", F.col("name").alias("_dn"), "specification", "usage", "frequency",
                           F.lit(True).alias("_found"))
     meds = (
-        db.medication_detail.join(drug, "drug_id", "left")
+        db.medication_detail.where("registration_id is not null").join(drug, "drug_id", "left")
         .groupBy("registration_id")
         .agg(F.array_sort(F.collect_list(F.struct(
             "detail_id",
@@ -101,12 +101,12 @@ def visit_record(db: ClinicTables) -> DataFrame:
     result_label = F.when(F.col("result").isNull() | (F.col("result") == ""), F.lit(codes.UNFINISHED)) \
         .otherwise(F.col("result"))
     checks = (
-        db.check_detail.join(item, "item_id", "left")
+        db.check_detail.where("registration_id is not null").join(item, "item_id", "left")
         .groupBy("registration_id")
         .agg(F.array_sort(F.collect_list(F.struct("check_id", "item_name",
                                                   result_label.alias("result_label")))).alias("checks"))
     )
-    pays = db.payment.groupBy("registration_id").agg(
+    pays = db.payment.where("registration_id is not null").groupBy("registration_id").agg(
         F.array_sort(F.collect_list(F.struct(
             "payment_id", "fee_type", "insurance_amount", "self_pay_amount", "pay_status", "pay_time",
         ))).alias("payments")

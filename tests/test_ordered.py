@@ -113,8 +113,7 @@ def test_greedy_consume_equals_sequential_loop(spark, draws, caps):
         [(k, i, T0 + dt.timedelta(seconds=37 * i), q) for k, i, q in lines],
         "key long, request_id long, request_time timestamp_ntz, qty int")
     capacity = spark.createDataFrame(list(cap.items()), "key long, cap int")
-    got = folds.greedy_consume(df, capacity, "key", ["request_time", "request_id"], "qty", "cap",
-                               bucket_seconds=60, chunk_seconds=120)
+    got = folds.greedy_consume(df, capacity, "key", ["request_time", "request_id"], "qty", "cap", chunk_seconds=120)
     result = {r.request_id: (r.outcome, r.after) for r in got.collect()}
     assert result == _sequential(lines, cap)
 

@@ -50,8 +50,7 @@ def test_rosters_skip_existing_and_rerun_creates_nothing(spark):
     assert all(r.remain_slots == r.total_slots for r in rows)
     assert counts.first().created == 13
     stored = frame(spark, "schedule", sch).unionByName(
-        with_new_keys(created, db.schedule, "schedule_id", [F.col("doctor_id"), F.col("date")],
-                                 F.lit(0)).select(*db.schedule.columns))
+        with_new_keys(created, db.schedule, "schedule_id", [F.col("doctor_id"), F.col("date")]).select(*db.schedule.columns))
     again, _ = scheduling.generate_schedules(db.replace(schedule=stored), templates, "2026-04-06", "2026-04-19")
     assert again.count() == 0
 
