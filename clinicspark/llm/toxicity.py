@@ -119,7 +119,7 @@ def _snippets(features: frozenset[str]):
             out = []
             for text, toxic in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
                 found = [[f for f in _features(w) if f in features] for w in _WORD.findall((text or "").lower())]
-                hits = [i for i, f in enumerate(found) if f][:50] or [len(found) // 2]
+                hits = [i for i, f in enumerate(found) if f] or [len(found) // 2]
                 for i in hits[::max(1, len(hits) // 3)]:
                     run = found[max(0, i - CONTEXT):i + CONTEXT + 1]
                     if len(run) == 2 * CONTEXT + 1:
