@@ -25,7 +25,8 @@ from clinicspark.session import cut_lineage, reuse
 from clinicspark.sources.tables import ClinicTables
 
 
-def _settle_context(db: ClinicTables, req: DataFrame) -> DataFrame:
+def settlement_context(db: ClinicTables, req: DataFrame) -> DataFrame:
+    """Each payment request with its charge, visit, patient and balance, and the outcome that stored rows alone give it."""
     pay = db.payment.select("payment_id", "registration_id", "insurance_amount",
                             F.col("pay_status").alias("_stored_status"))
     reg = db.registration.select("registration_id", F.col("patient_id").alias("_reg_patient"),
@@ -87,7 +88,7 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None) -> Applied:
     Self-pay parts are never debited.
     """
     req = db.requests("pay") if req is None else req
-    ctx = _settle_context(db, req)
+    ctx = settlement_context(db, req)
     order = [F.col("request_time"), F.col("request_id")]
     # requests of a resolved patient with a balance take part in the fold; those
     # already decided (charge stored as paid) only read the running balance
@@ -123,10 +124,11 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None) -> Applied:
         "patient_id", F.when(F.col("patient_id").isNotNull(), F.col("balance_after")).alias("balance_after"),
         "request_time", "_amt"))
     live.unpersist()
-    return Applied(out.drop("request_time", "_amt"), _settle_tables(db, out))
+    return Applied(out.drop("request_time", "_amt"), settlement_tables(db, out))
 
 
-def _settle_tables(db: ClinicTables, out: DataFrame) -> dict[str, DataFrame]:
+def settlement_tables(db: ClinicTables, out: DataFrame) -> dict[str, DataFrame]:
+    """Patients and charges after the accepted payments of ``out``."""
     acc = out.filter(F.col("outcome") == "ACCEPTED")
     debit = acc.groupBy("patient_id").agg(F.sum("_amt").alias("_debit"))
     patient = db.patient.join(debit, "patient_id", "left").withColumn(
@@ -141,8 +143,7 @@ def _settle_tables(db: ClinicTables, out: DataFrame) -> dict[str, DataFrame]:
     return {"patient": patient, "payment": payment}
 
 
-def cancel_registrations(db: ClinicTables, req: DataFrame | None = None,
-                         visited_at: DataFrame | None = None) -> Applied:
+def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Applied:
     """Apply cancellation requests in (request_time, request_id) order.
 
     Outcomes, first that applies: NOT_FOUND (no registration, or NULL or
@@ -150,11 +151,17 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None,
     patient's visit), NOT_WAITING, BAD_DATA (no session, or no session date), PAST_DATE (session
     before the request's date), ACCEPTED: the visit is cancelled, the slot
     returned (no cap), and its lowest PAID registration charge deleted with
-    the insured part refunded to an existing patient. ``visited_at``
-    (registration_id, visited_at) marks visits saved in the same run: a
-    cancellation after that time finds the visit no longer waiting.
+    the insured part refunded to an existing patient.
+    """
+    return _cancel_effects(db, decide_cancellations(db, db.requests("cancel") if req is None else req))
+
+
+def decide_cancellations(db: ClinicTables, req: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Outcome of every cancellation request, with its visit's patient and session.
+
+    ``saved`` (registration_id, visited_at) marks visits saved in the same run by the (request_time, request_id) of
+    their first save: a later cancellation finds the visit no longer waiting.
     """
-    req = db.requests("cancel") if req is None else req
     reg = db.registration.select("registration_id", F.col("patient_id").alias("_reg_patient"), "schedule_id",
                                  "visit_status", F.lit(True).alias("_reg_found"))
     acc = db.sys_user.select(F.col("id").alias("user_id"), F.col("role").alias("_role"),
@@ -162,11 +169,10 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None,
     sch = db.schedule.select("schedule_id", F.col("date").alias("_date"), F.lit(True).alias("_sch_found"))
     r = (req.select("request_id", "request_time", "user_id", "registration_id")
          .join(reg, "registration_id", "left").join(acc, "user_id", "left").join(sch, "schedule_id", "left"))
-    if visited_at is not None:
-        saved = visited_at.select("registration_id", F.col("visited_at").alias("_visited_at"))
+    if saved is not None:
+        late = F.col("visited_at") < F.struct("request_time", "request_id")
         r = r.join(saved, "registration_id", "left").withColumn(
-            "visit_status", F.when(F.col("_visited_at") < F.col("request_time"), F.lit(codes.VISITED))
-            .otherwise(F.col("visit_status"))).drop("_visited_at")
+            "visit_status", F.when(late, F.lit(codes.VISITED)).otherwise(F.col("visit_status"))).drop("visited_at")
     not_found = F.col("_reg_found").isNull() | F.col("_acc_found").isNull()
     forbidden = (F.col("_role") == codes.ROLE_PATIENT) & (
         F.col("_acc_patient").isNull() | ~F.coalesce(F.col("_acc_patient") == F.col("_reg_patient"), F.lit(False)))
@@ -186,8 +192,7 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None,
                .when(F.col("_first_own") == "ACCEPTED", "NOT_WAITING")
                .otherwise(F.col("_own")))
     decided = passed.select("request_id", outcome.alias("outcome"))
-    r = cut_lineage(r.join(decided, "request_id", "left").withColumn("outcome", F.coalesce("_gate", "outcome")))
-    return _cancel_effects(db, r)
+    return cut_lineage(r.join(decided, "request_id", "left").withColumn("outcome", F.coalesce("_gate", "outcome")))
 
 
 def _cancel_effects(db: ClinicTables, r: DataFrame) -> Applied:
@@ -202,19 +207,23 @@ def _cancel_effects(db: ClinicTables, r: DataFrame) -> Applied:
     outcomes = r.join(acc.select("request_id", "refund"), "request_id", "left").select(
         "request_id", "outcome", "registration_id",
         F.when(F.col("outcome") == "ACCEPTED", F.coalesce(F.col("refund"), F.lit(0.0))).alias("refund"))
+    return Applied(outcomes, cancellation_tables(db, acc))
+
 
+def cancellation_tables(db: ClinicTables, acc: DataFrame) -> dict[str, DataFrame]:
+    """Visits, sessions, charges and patients after accepted cancellations with their refund and deleted charge."""
     cancelled = acc.select("registration_id").withColumn("_cancel", F.lit(True))
     registration = db.registration.join(cancelled, "registration_id", "left").withColumn(
         "visit_status", F.when(F.col("_cancel"), F.lit(codes.CANCELLED)).otherwise(F.col("visit_status"))
     ).drop("_cancel")
     back = acc.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("_back"))
     schedule = db.schedule.join(back, "schedule_id", "left").withColumn(
-        "remain_slots", (F.col("remain_slots") + F.coalesce(F.col("_back"), F.lit(0))).cast("int")).drop("_back")
+        "remain_slots", F.when(F.col("_back").isNull(), F.col("remain_slots")).otherwise(
+            F.coalesce("remain_slots", F.lit(0)) + F.col("_back")).cast("int")).drop("_back")
     gone = acc.filter(F.col("_pay_id").isNotNull()).select(F.col("_pay_id").alias("payment_id"))
     payment = db.payment.join(gone, "payment_id", "left_anti")
-    credit = (acc.filter(F.col("_pat_found").isNotNull()).groupBy("_reg_patient")
+    credit = (acc.filter(F.col("_reg_patient").isNotNull()).groupBy("_reg_patient")
               .agg(F.sum("refund").alias("_credit")).withColumnRenamed("_reg_patient", "patient_id"))
     patient = db.patient.join(credit, "patient_id", "left").withColumn(
         "insurance_balance", F.col("insurance_balance") + F.coalesce(F.col("_credit"), F.lit(0.0))).drop("_credit")
-    return Applied(outcomes, {"registration": registration, "schedule": schedule, "payment": payment,
-                              "patient": patient})
+    return {"registration": registration, "schedule": schedule, "payment": payment, "patient": patient}

@@ -127,3 +127,91 @@ def dispense(stock, lines):
             left[r.drug_id] = s - r.quantity
         out[(r.request_id, r.position)] = (o, left[r.drug_id])
     return out
+
+
+def mixed(users, pats, sch, regs, pays, requests, saved):
+    """Bookings, payments and cancellations in one order with the saves ``saved`` (request ids that succeeded).
+
+    Money counts in millionths, so that an exact fit doesn't hang on how doubles add up.
+    """
+    def units(v):
+        return None if v is None else round(v * 1_000_000)
+
+    remain = {k: (0 if v.remain_slots is None else v.remain_slots) for k, v in sch.items()}
+    status = {k: v.visit_status for k, v in regs.items()}
+    visits = {}
+    for k, v in regs.items():
+        visits.setdefault((v.patient_id, v.schedule_id), []).append(k)
+    balance = {k: units(v.insurance_balance) for k, v in pats.items()}
+    charges = {k: [v.registration_id, v.fee_type, units(v.insurance_amount), v.pay_status == "已支付"] for k, v in pays.items()}
+    by_visit = {}
+    for k, c in charges.items():
+        by_visit.setdefault(c[0], []).append(k)
+    booked, out = set(), {}
+
+    def book_one(r):
+        sid, acc = _id(r.schedule_id), users.get(_id(r.user_id))
+        if sid not in sch:
+            return "NO_SCHEDULE"
+        pid = acc.patient_id if acc else None
+        if pid is None or pid not in pats:
+            return "NO_PATIENT"
+        if sch[sid].reg_fee is None or balance[pid] is None:
+            return "BAD_DATA"
+        if remain[sid] <= 0:
+            return "FULL"
+        if (pid, sid) in booked or any(status[k] not in (None, LIVE_CANCELLED) for k in visits.get((pid, sid), ())):
+            return "DUPLICATE"
+        if balance[pid] < units(sch[sid].reg_fee * 0.8):
+            return "LOW_BALANCE"
+        remain[sid] -= 1
+        booked.add((pid, sid))
+        return "ACCEPTED"
+
+    def pay_one(r):
+        charge, acc = charges.get(_id(r.payment_id)), users.get(_id(r.user_id))
+        visit = regs.get(charge[0]) if charge else None
+        if visit is None:
+            return "NOT_FOUND"
+        if acc is None or acc.role != "patient" or acc.patient_id is None or acc.patient_id != visit.patient_id:
+            return "FORBIDDEN"
+        if charge[3]:
+            return "ALREADY_PAID"
+        if balance.get(visit.patient_id) is None:
+            return "BAD_DATA"
+        if balance[visit.patient_id] < charge[2]:
+            return "LOW_BALANCE"
+        balance[visit.patient_id] -= charge[2]
+        charge[3] = True
+        return "ACCEPTED"
+
+    def cancel_one(r):
+        rid, acc = _id(r.registration_id), users.get(_id(r.user_id))
+        visit = regs.get(rid)
+        if visit is None or acc is None:
+            return "NOT_FOUND"
+        if acc.role == "patient" and (acc.patient_id is None or acc.patient_id != visit.patient_id):
+            return "FORBIDDEN"
+        if status[rid] != "待就诊":
+            return "NOT_WAITING"
+        session = sch.get(visit.schedule_id)
+        if session is None or session.date is None:
+            return "BAD_DATA"
+        if session.date < r.request_time.date():
+            return "PAST_DATE"
+        status[rid] = LIVE_CANCELLED
+        remain[visit.schedule_id] += 1
+        fees = [k for k in by_visit.get(rid, ()) if k in charges and charges[k][1] == "挂号费" and charges[k][3]]
+        if fees:
+            fee = charges.pop(min(fees))[2]
+            if balance.get(visit.patient_id) is not None:
+                balance[visit.patient_id] += fee
+        return "ACCEPTED"
+
+    for r in requests.sort_values(["request_time", "request_id"]).itertuples():
+        if r.action == "save":
+            if r.request_id in saved:
+                status[_id(r.registration_id)] = "已就诊"
+        else:
+            out[r.request_id] = {"book": book_one, "pay": pay_one, "cancel": cancel_one}[r.action](r)
+    return out, remain, status, balance, charges
