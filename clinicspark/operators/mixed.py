@@ -179,13 +179,15 @@ def apply_mixed_requests(db: ClinicTables) -> Applied:
     cancelled = asked.where("outcome = 'ACCEPTED'")
     settled = _settle(db, cancelled)
 
-    paid = (db.requests("pay").select(*ORDER, "payment_id").join(settled.where("outcome = 'ACCEPTED'"), "request_id")
-            .join(db.payment.select("payment_id", "registration_id"), "payment_id")
-            .join(db.registration.select("registration_id", "patient_id"), "registration_id")
-            .withColumn("_amt", -F.col("change") / UNITS))
-    refunded = cancelled.join(settled.select("request_id", "change", F.col("removed").alias("_pay_id")), "request_id", "left")
-    changes = cut_lineage(paid.select(*ORDER, "patient_id", "change").unionByName(
-        refunded.where("change <> 0").select(*ORDER, F.col("_reg_patient").alias("patient_id"), "change")))
+    paid = cut_lineage(
+        db.requests("pay").select(*ORDER, "payment_id").join(settled.where("outcome = 'ACCEPTED'"), "request_id")
+        .join(db.payment.select("payment_id", "registration_id"), "payment_id")
+        .join(db.registration.select("registration_id", "patient_id"), "registration_id")
+        .withColumn("_amt", -F.col("change") / UNITS))
+    refunded = cut_lineage(cancelled.join(settled.select("request_id", "change", F.col("removed").alias("_pay_id")),
+                                          "request_id", "left"))
+    changes = paid.select(*ORDER, "patient_id", "change").unionByName(
+        refunded.where("change <> 0").select(*ORDER, F.col("_reg_patient").alias("patient_id"), "change"))
     booked = _book(db, _live_visits(db, saved, cancelled), changes, cancelled)
 
     kinds = {"book": booked, "save": saves.outcomes, "pay": settled.where("outcome is not null"), "cancel": asked}
