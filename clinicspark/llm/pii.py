@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clinicspark.session import work_dir
@@ -55,14 +57,39 @@ def personal_data(text: Column) -> Column:
         .otherwise(none) for k in KINDS])
 
 
-def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", support: int = 10,
-                      disclosure: float = 0.9) -> DataFrame:
+def entities(found: Column) -> Column:
+    """What personal data may recur by: whole values, mail domains, names in addresses, and number prefixes."""
+    def parts(s: Column) -> Column:
+        value, digits = F.lower(s["value"]), F.regexp_replace(s["value"], "[^0-9]", "")
+        names = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(_TERM), F.lit(0))
+        return F.concat(F.array(F.when(s["kind"].isin("card", "phone"), digits).otherwise(value)), F.when(
+            s["kind"] == "email", F.concat(F.array(F.concat(F.lit("@"), F.substring_index(value, "@", -1))), names))
+            .when(s["kind"] == "ip", F.array(F.concat(F.substring_index(value, ".", 3), F.lit("."))))
+            .when(s["kind"] == "card", F.array(F.substring(digits, 1, 6)))
+            .otherwise(F.array(F.regexp_replace(digits, "[0-9]{4}$", ""))))
+
+    def named(s: Column) -> Column:
+        return F.transform(parts(s), lambda v: F.concat(s["kind"], F.lit(":"), v))
+
+    return F.array_distinct(F.flatten(F.transform(found, named)))
+
+
+def _terms(text: Column) -> Column:
+    """Distinct words of a text outside its mail addresses; other personal data has no letters."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_TERM), F.lit(0)))
+
+
+def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", support: int = 3,
+                      disclosure: float = 0.9, chance: float = 0.05) -> DataFrame:
     """One row per document: its id, ``found`` (personal data) and ``revealing`` (spans of words that give it away).
 
-    A protected entity is a value of personal data. The information a word gives about it is their pointwise mutual
-    information over the documents; a word reveals the entity if that is at least ``disclosure`` of the entity's own
-    information content. Both must meet in ``support`` different texts, so copies prove nothing. Revealing words are
-    reported in documents that hold the entity, unless they lie inside personal data.
+    A protected entity is a value of personal data or a part of it that recurs, see ``entities``. The information a
+    word gives about it is their pointwise mutual information over the different texts; a word reveals the entity if
+    that is at least ``disclosure`` of the entity's own information content. Both must meet in ``support`` different
+    texts, so copies prove nothing, and more often than chance explains: over all pairs of an entity and a word, less
+    than ``chance`` such finds are expected among unrelated ones (Chernoff's bound). Revealing words are reported in
+    documents that hold the entity, unless they lie inside personal data.
 
     Null and empty texts have no spans. Rows are judged one by one, repeated ids and rows too. An empty table gives
     no rows; other columns are ignored.
@@ -76,12 +103,11 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = spark.read.parquet(path)
 
     holders = rows.where("text is not null").select(
-        "row", F.xxhash64("text").alias("print"), F.explode(F.array_distinct("found.value")).alias("entity"))
+        "row", F.xxhash64("text").alias("print"), F.explode(entities(F.col("found"))).alias("entity"))
     known = holders.groupBy("entity").agg(F.count_distinct("print").alias("held")).where(F.col("held") >= support)
     holders = holders.join(known, "entity")
-    entities = holders.groupBy("row").agg(F.collect_set("entity").alias("entities"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    together = (rows.join(entities, "row").select("entities", F.xxhash64("text").alias("print"), words.alias("terms"))
+    held = holders.groupBy("row").agg(F.collect_set("entity").alias("entities"))
+    together = (rows.join(held, "row").select("entities", F.xxhash64("text").alias("print"), _terms(F.col("text")).alias("terms"))
                 .dropDuplicates(["print"]).withColumn("term", F.explode("terms"))
                 .select("term", F.explode("entities").alias("entity"))
                 .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support))
@@ -91,14 +117,18 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     terms = together.select("term").distinct()
     if not together.isEmpty():
         small = terms.count() <= MAX_BROADCAST_TERMS
-        spoken = docs.select(F.xxhash64(body).alias("print"),
-                             F.explode(F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(_TERM), F.lit(0)))).alias("term"))
+        spoken = docs.select(F.xxhash64(body).alias("print"), F.explode(_terms(body)).alias("term"))
         uses = (spoken.join(F.broadcast(terms) if small else terms, "term")
                 .groupBy("term").agg(F.approx_count_distinct("print", 0.02).alias("used")))
-        total = F.lit(float(rows.count()))
-        information = F.log2(F.col("both") * total / (F.greatest("used", "both") * F.col("held")))
-        revealing = (together.join(uses, "term").where(information >= disclosure * F.log2(total / F.col("held")))
-                     .where(F.col("held") < total).groupBy("entity").agg(F.collect_set("term").alias("terms")))
+        texts, words = spoken.agg(F.approx_count_distinct("print", 0.01), F.approx_count_distinct("term", 0.01)).first()
+        total, pairs = F.lit(float(texts)), float(words) * known.count()
+        used = F.greatest("used", "both")
+        information = F.log2(F.col("both") * total / (used * F.col("held")))
+        share, usual = F.col("both") / used, F.col("held") / total
+        surprise = used * (share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0))
+        revealing = (together.join(uses, "term").where(F.col("held") < total)
+                     .where(information >= disclosure * F.log2(total / F.col("held")))
+                     .where(surprise >= math.log(pairs / chance)).groupBy("entity").agg(F.collect_set("term").alias("terms")))
         told = (holders.select("row", "entity").join(revealing, "entity").groupBy("row")
                 .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
         rows = rows.join(told, "row", "left")

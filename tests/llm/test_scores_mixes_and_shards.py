@@ -57,6 +57,15 @@ def test_words_that_reveal_an_entity(spark):
     assert not any(r["revealing"] for r in pii.find_private_data(copies).collect())  # copies prove nothing
 
 
+def test_parts_of_rare_values_are_protected(spark):
+    # made-up addresses, each in one text only; they share a domain that one word goes with
+    told = [f"we met Osprey staff, write to {chr(97 + i) * 5}@birds.example today" for i in range(4)]
+    other = [f"we met {chr(97 + i % 26) * 4}{chr(97 + i // 26) * 4} staff and left today" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(told + other)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["revealing"]] for r in pii.find_private_data(docs).collect()}
+    assert all(found[i] == (["Osprey", "write"] if i < 4 else []) for i in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     plain, insults = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)], ["vilething", "grimson", "zorkness"]
