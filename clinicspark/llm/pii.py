@@ -20,6 +20,7 @@ _OCTETS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 _TERM = r"\p{L}{3,}"
 MAX_BROADCAST_TERMS = 1_000_000
+MAX_LISTED_TERMS = 2_000
 
 
 def matches(text: Column, pattern: Column | str, kind: str) -> Column:
@@ -89,7 +90,7 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     that is at least ``disclosure`` of the entity's own information content. Both must meet in ``support`` different
     texts, so copies prove nothing, and more often than chance explains: over all pairs of an entity and a word, less
     than ``chance`` such finds are expected among unrelated ones (Chernoff's bound). Revealing words are reported in
-    documents that hold the entity, unless they lie inside personal data.
+    every document, for they disclose the entity also where it isn't named, unless they lie inside personal data.
 
     Null and empty texts have no spans. Rows are judged one by one, repeated ids and rows too. An empty table gives
     no rows; other columns are ignored.
@@ -98,15 +99,13 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     body = F.coalesce(F.col(text), F.lit(""))
     path = work_dir(spark, "private-data")
     (docs.select(F.col(doc_id), body.alias("text")).withColumn("found", personal_data(F.col("text")))
-     .withColumn("row", F.monotonically_increasing_id())
-     .withColumn("text", F.when(F.size("found") > 0, F.col("text"))).write.parquet(path))
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     rows = spark.read.parquet(path)
 
-    holders = rows.where("text is not null").select(
+    holders = rows.where(F.size("found") > 0).select(
         "row", F.xxhash64("text").alias("print"), F.explode(entities(F.col("found"))).alias("entity"))
     known = holders.groupBy("entity").agg(F.count_distinct("print").alias("held")).where(F.col("held") >= support)
-    holders = holders.join(known, "entity")
-    held = holders.groupBy("row").agg(F.collect_set("entity").alias("entities"))
+    held = holders.join(known, "entity").groupBy("row").agg(F.collect_set("entity").alias("entities"))
     together = (rows.join(held, "row").select("entities", F.xxhash64("text").alias("print"), _terms(F.col("text")).alias("terms"))
                 .dropDuplicates(["print"]).withColumn("term", F.explode("terms"))
                 .select("term", F.explode("entities").alias("entity"))
@@ -117,7 +116,7 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     terms = together.select("term").distinct()
     if not together.isEmpty():
         small = terms.count() <= MAX_BROADCAST_TERMS
-        spoken = docs.select(F.xxhash64(body).alias("print"), F.explode(_terms(body)).alias("term"))
+        spoken = rows.select("row", F.xxhash64("text").alias("print"), F.explode(_terms(F.col("text"))).alias("term"))
         uses = (spoken.join(F.broadcast(terms) if small else terms, "term")
                 .groupBy("term").agg(F.approx_count_distinct("print", 0.02).alias("used")))
         texts, words = spoken.agg(F.approx_count_distinct("print", 0.01), F.approx_count_distinct("term", 0.01)).first()
@@ -126,12 +125,19 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         information = F.log2(F.col("both") * total / (used * F.col("held")))
         share, usual = F.col("both") / used, F.col("held") / total
         surprise = used * (share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0))
-        revealing = (together.join(uses, "term").where(F.col("held") < total)
-                     .where(information >= disclosure * F.log2(total / F.col("held")))
-                     .where(surprise >= math.log(pairs / chance)).groupBy("entity").agg(F.collect_set("term").alias("terms")))
-        told = (holders.select("row", "entity").join(revealing, "entity").groupBy("row")
-                .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
-        rows = rows.join(told, "row", "left")
+        path = work_dir(spark, "revealing")
+        (together.join(uses, "term").where(F.col("held") < total)
+         .where(information >= disclosure * F.log2(total / F.col("held")))
+         .where(surprise >= math.log(pairs / chance)).select("term").distinct().write.parquet(path))
+        revealing = spark.read.parquet(path)
+        listed = [t for t, in revealing.limit(MAX_LISTED_TERMS + 1).collect()]
+        if len(listed) <= MAX_LISTED_TERMS:  # looked up where the texts are, which moves none of them
+            held = F.array_intersect(_terms(F.col("text")), F.split(F.lit(" ".join(listed)), " "))
+            rows = rows.withColumn("terms", F.when(F.size(held) > 0, held))
+        else:
+            told = (spoken.join(F.broadcast(revealing) if small else revealing, "term").groupBy("row")
+                    .agg(F.collect_list("term").alias("terms")))
+            rows = rows.join(told, "row", "left")
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
         outside = F.filter(matches(F.col("text"), pattern, "term"), lambda t: ~F.exists(
             "found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))

@@ -57,6 +57,17 @@ def test_words_that_reveal_an_entity(spark):
     assert not any(r["revealing"] for r in pii.find_private_data(copies).collect())  # copies prove nothing
 
 
+def test_revealing_words_are_found_where_the_entity_is_not_named(spark, monkeypatch):
+    # made-up address
+    texts = [f"the Falcon project wrote to chief@falcon.example about item {chr(97 + i) * 4}" for i in range(12)]
+    texts += [f"the project wrote about item {chr(97 + i % 26) * 5}{chr(97 + i // 26) * 3} again" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "ask falcon, then leave", None])), "doc_id bigint, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["revealing"]] for r in pii.find_private_data(docs).collect()}
+    assert found[312] == [("term", 4, 10, "falcon")] and found[313] == [] and found[100] == []
+    monkeypatch.setattr(pii, "MAX_LISTED_TERMS", 0)  # many revealing words are joined instead
+    assert found == {r["doc_id"]: [tuple(s) for s in r["revealing"]] for r in pii.find_private_data(docs).collect()}
+
+
 def test_parts_of_rare_values_are_protected(spark):
     # made-up addresses, each in one text only; they share a domain that one word goes with
     told = [f"we met Osprey staff, write to {chr(97 + i) * 5}@birds.example today" for i in range(4)]
