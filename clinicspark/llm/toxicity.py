@@ -122,7 +122,7 @@ def _snippets(features: frozenset[str]):
                 hits = [i for i, f in enumerate(found) if f] or [len(found) // 2]
                 for i in hits[::max(1, len(hits) // 3)]:
                     run = found[max(0, i - CONTEXT):i + CONTEXT + 1]
-                    if len(run) == 2 * CONTEXT + 1:
+                    if run:
                         out.append(([" ".join(f) for f in run], [int(bool(toxic and f)) for f in run]))
             yield pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.list_(pa.string())),
                                               pa.array([o[1] for o in out], pa.list_(pa.int32()))], ["words", "tags"])
@@ -131,13 +131,18 @@ def _snippets(features: frozenset[str]):
 
 
 def _fit(runs: list[tuple[list[str], list[int]]], names: list[str], steps: int = 200, decay: float = 1e-4) -> Tagger:
-    """Climb the conditional likelihood: observed minus expected counts, with momentum per weight (Adam)."""
+    """Climb the conditional likelihood: observed minus expected counts, with momentum per weight (Adam).
+
+    Runs cut short by the ends of a text are padded; the padding has no part in the counts.
+    """
     at, length = {f: i for i, f in enumerate(names)}, 2 * CONTEXT + 1
-    tags = np.array([t for _, t in runs]).reshape(-1, length)
+    real = np.arange(length) < np.array([len(t) for _, t in runs])[:, None]
+    tags = np.zeros(real.shape, int)
+    tags[real] = [y for _, t in runs for y in t]
     places = np.array([(r, k, at[f]) for r, (words, _) in enumerate(runs) for k, w in enumerate(words)
                        for f in w.split()], dtype=int).reshape(-1, 3)
     r, k, f = places.T
-    pairs = np.array([[((tags[:, :-1] == i) & (tags[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
+    pairs = np.array([[((tags[:, :-1] == i) & (tags[:, 1:] == j) & real[:, 1:]).sum() for j in (0, 1)] for i in (0, 1)], float)
     theta, m, v = np.zeros(len(names) + 5), 0.0, 0.0
     theta[-5], n = -3.0, len(tags)
     for step in range(1, steps + 1):
@@ -151,13 +156,13 @@ def _fit(runs: list[tuple[list[str], list[int]]], names: list[str], steps: int =
             ahead[:, i] = ahead[:, i - 1] @ move * local[:, i]
             ahead[:, i] /= ahead[:, i].sum(1, keepdims=True)
         for i in range(length - 2, -1, -1):
-            back[:, i] = (back[:, i + 1] * local[:, i + 1]) @ move.T
+            back[:, i] = np.where(real[:, i + 1, None], (back[:, i + 1] * local[:, i + 1]) @ move.T, 1.0)
             back[:, i] /= back[:, i].sum(1, keepdims=True)
         both = ahead * back
         toxic = both[:, :, 1] / both.sum(2)
         joint = ahead[:, :-1, :, None] * move * (local * back)[:, 1:, None, :]
-        joint /= joint.sum((2, 3), keepdims=True)
-        miss = tags - toxic
+        joint *= real[:, 1:, None, None] / joint.sum((2, 3), keepdims=True)
+        miss = (tags - toxic) * real
         slope = np.concatenate([np.bincount(f, miss[r, k], len(names)), [miss.sum()],
                                 (pairs - joint.sum((0, 1))).ravel()]) / n - decay * theta
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2

@@ -99,6 +99,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.tag_toxicity(docs, nothing).where("toxicity.score >= 0.7").count() == 0
 
 
+def test_toxicity_learns_from_short_texts(spark):
+    # insults made up for the test
+    rows = [(i, f"you are {'such a zorkness' if i % 4 == 0 else 'my good friend'} {chr(97 + i % 26) * 3}", int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    tagger = toxicity.train_tagger(docs, docs.where("doc_id < 120"))
+    found = toxicity.tag_toxicity(docs, tagger).where("doc_id >= 120").collect()
+    assert all((r["toxicity"]["score"] >= 0.7) == bool(r["toxic"]) and r["toxicity"]["score"] <= 1 for r in found)
+
+
 def test_marginals_equal_sums_over_all_taggings():
     tagger = toxicity.Tagger({}, -1.0, np.array([[0.2, -0.5], [0.1, 0.7]]))
     scores, total, toxic = [0.3, -2.0, 1.5, 0.1], 0.0, [0.0] * 4
