@@ -1,4 +1,4 @@
-"""Mix sources to target weights: equal blocks of words, dealt to sources by highest quotients."""
+"""Mix sources to target weights: words are dealt one by one to sources, and to parts of them, by highest quotients."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import heapq
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-BLOCKS = 200_000
+GROUPS = 1024
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_ENDS = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
@@ -49,15 +49,28 @@ def apportion(claims: list[float], seats: int) -> list[int]:
     return held
 
 
+def apportion_within(claims: list[float], rooms: list[int], seats: int) -> list[int]:
+    """As ``apportion``, but none gets more than its room; what a full one can't take goes to the others."""
+    held, open_ = [0] * len(claims), list(range(len(claims)))
+    while open_:
+        dealt = dict(zip(open_, apportion([claims[i] for i in open_], seats)))
+        full = [i for i in open_ if dealt[i] > rooms[i]]
+        for i in full or open_:
+            held[i] = min(dealt[i], rooms[i])
+            seats -= held[i]
+        open_ = [i for i in open_ if dealt[i] <= rooms[i]] if full else []
+    return held
+
+
 def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
              weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 7,
-             blocks: int = BLOCKS, rows_per_group: int = 100_000) -> DataFrame:
+             rows_per_group: int = 100_000) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` (both of the source) and ``taken``: words the mix takes.
 
-    All words wanted are cut into ``blocks`` equal blocks. Sources, then hashed groups of each source's documents,
-    get whole numbers of blocks by highest quotients. In a group the documents form one stream in seeded order;
+    Sources, then hashed groups of each source's documents, get whole numbers of words by highest quotients, so
+    every source meets its target to the word at any size. In a group the documents form one stream in seeded order;
     its quota runs over the stream, again from the start where the source is repeated. So at most one document of a
-    group is taken in part, and the largest source is spread over at least 64 tasks. Reruns give the same mix.
+    group is taken in part. A source has groups by its share of all words, a small one has one. Reruns give the same mix.
 
     Null and empty texts have no words and nothing is taken of them. Rows without a source are one source. Repeated
     rows count each time. An empty table gives no rows. Columns named like the added ones are replaced.
@@ -69,14 +82,15 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     spread = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id)), F.lit(1 << 20))
 
     # One row for each source, the list that the weights are written for, and later one for each group. The driver
-    # has both at hand, and they are as small when sent back: a row for every 100,000 documents at most, and 64 a source.
+    # has both at hand, and they are as small when sent back: a row for each source and every 100,000 documents, and GROUPS.
     found = sized.groupBy("_source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).collect()
     sizes = {r["_source"][1:] if r["_source"] else None: r["words"] for r in found}
     targets = source_targets(sizes, weights, share, most)
     names = list(targets)
-    block = max(1.0, sum(targets.values()) / blocks)
-    quotas = dict(zip(names, apportion([targets[s] for s in names], round(sum(targets.values()) / block))))
-    groups = {r["_source"]: 64 + r["n"] // rows_per_group for r in found}
+    quotas = dict(zip(names, apportion_within(
+        [targets[s] for s in names], [int(most * sizes[s]) for s in names], round(sum(targets.values())))))
+    total = max(1, sum(sizes.values()))
+    groups = {r["_source"]: max(1, -(-GROUPS * r["words"] // total), -(-r["n"] // rows_per_group)) for r in found}
     plan = spark.createDataFrame(
         [("" if s is None else "=" + s, groups["" if s is None else "=" + s], sizes[s], float(targets[s]))
          for s in names], "_source string, _groups bigint, source_size bigint, target double")
@@ -88,8 +102,8 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     dealt = []
     for s, parts in members.items():
         parts.sort()
-        seats = apportion([float(w) for _, w in parts], quotas[s[1:] if s else None])
-        dealt += [(s, g, w, min(round(q * block), int(most * w))) for (g, w), q in zip(parts, seats)]
+        seats = apportion_within([float(w) for _, w in parts], [int(most * w) for _, w in parts], quotas[s[1:] if s else None])
+        dealt += [(s, g, w, q) for (g, w), q in zip(parts, seats)]
     quota = spark.createDataFrame(dealt, "_source string, _group bigint, _words bigint, _quota bigint")
 
     stream = Window.partitionBy("_source", "_group").orderBy(

@@ -171,6 +171,13 @@ def test_mix(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_of_a_large_mix_reach_their_targets(spark):
+    rows = [(i, 300, "big" if i < 4_000 else f"s{i % 40}") for i in range(4_400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, n int, source string").selectExpr("doc_id", "repeat('w ', n) text", "source")
+    planned = mixing.plan_mix(docs, weights=(1,)).groupBy("source").agg(F.max("target").alias("t"), F.sum("taken").alias("n")).collect()
+    assert len(planned) == 41 and all(abs(r["n"] - r["t"]) <= 1 for r in planned)
+
+
 def test_hilbert_neighbours_differ_by_one_step():
     for dims, bits in ((2, 4), (3, 3)):
         cells = np.indices((1 << bits,) * dims).reshape(dims, -1)
