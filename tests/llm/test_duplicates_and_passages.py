@@ -151,3 +151,14 @@ def test_license_notices(spark):
         ["GPL-3.0"], ["GPL-3.0"], ["GPL-3.0", "MIT"], [], [], [], [], [], []]
     span = found[0][0]
     assert texts[0][span["start"]:span["end"]] == notice and span["containment"] == 1.0
+
+
+def test_reworded_license_notices(spark):
+    texts = {"Licensed under the MIT License": "MIT", "It is distributed under the GNU General Public License, version 2.": "GPL-2.0",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+             "version 3 of the License, or any later version": "LGPL-3.0", "Released under the ISC license.": "ISC",
+             "available under the Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+             "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": "AGPL-3.0",
+             "published under the CC0 1.0 Universal license": "CC0-1.0"}
+    found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(_docs(spark, list(texts))).collect()}
+    assert [[f["license"] for f in found[i]] for i in range(len(texts))] == [[name] for name in texts.values()]
