@@ -155,7 +155,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                          distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id. Rows without an id stay."""
-    found = near_duplicates(docs, doc_id, text, shingle, distance)
-    gone = found.where(F.col(doc_id) != F.col("component_id")).select(doc_id)
-    return docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    """``docs`` with one row of each component, the first of those with the smallest id. Rows without an id stay.
+
+    Rows are told apart by a stored number, so those that share an id are judged each by its own text.
+    """
+    path = work_dir(docs.sparkSession, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    placed = near_duplicates(rows, "_row", text, shingle, distance).join(
+        rows.where(F.col(doc_id).isNotNull()).select("_row", F.col(doc_id).alias("_id")), "_row")
+    kept = placed.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    gone = placed.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)

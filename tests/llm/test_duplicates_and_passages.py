@@ -162,3 +162,10 @@ def test_reworded_license_notices(spark):
              "published under the CC0 1.0 Universal license": "CC0-1.0"}
     found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(_docs(spark, list(texts))).collect()}
     assert [[f["license"] for f in found[i]] for i in range(len(texts))] == [[name] for name in texts.values()]
+
+
+def test_near_copies_that_share_an_id(spark):
+    long, other = " ".join(f"word{i}" for i in range(300)), " ".join(f"other{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, long), (1, long), (2, long), (2, other), (None, long)], "doc_id bigint, text string")
+    left = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(str, left)) == sorted(map(str, [docs.collect()[i] for i in (0, 3, 4)]))
