@@ -10,10 +10,13 @@ from clinicspark.llm import (
     language_model,
     licenses,
     mixing,
+    nearest,
+    negatives,
     pii,
     sharding,
     simhash,
     toxicity,
+    whitening,
 )
 
 TOXIC_SCORE = 0.7
@@ -103,3 +106,23 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.find_licenses(_read(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").cast("bigint").alias("n_notices"),
                         F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("names"), "licenses")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after one label in seven moved on to the next class.
+
+    The moved labels put rows of one class among another's neighbours, as labelling errors do.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _read(spark, folder, "embeddings").withColumn("label", moved)
+    return negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by exact product."""
+    return nearest.nearest_vectors(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four leading components of all distinct vectors, with equal variance."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
