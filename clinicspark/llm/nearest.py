@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clinicspark.llm.vectors import EXACT, Leaders, best_of_tasks, block_pairs, read_pair, store_blocks, \
+from clinicspark.llm.vectors import EXACT, LARGEST, Leaders, best_of_tasks, block_pairs, read_pair, store_blocks, \
     store_queries, to_long, whole
 
 LEVELS = (4, 16, 32)
+SEEDS = 20
 
 
 def segment_statistics(cells: np.ndarray, segments: int) -> np.ndarray:
@@ -52,11 +53,18 @@ def _survivors(query: np.ndarray, rows: np.ndarray, least: np.ndarray, levels: t
         left, bound = left[open_rows], bound[:, open_rows]
     bound[own[:, left]] = -np.inf
     for at in range(len(query)):
-        first = np.argpartition(-bound[at], most - 1)[:most] if len(left) > most else np.arange(len(left))
-        known = _scores(query[at], rows[left[first]])[bound[at, first] > -np.inf]
-        floor = max(least[at], known.min() if len(known) == most else -np.inf)
-        hits = left[(bound[at] >= floor) & (bound[at] > -np.inf)]
-        yield at, hits, _scores(query[at], rows[hits])
+        hits = np.flatnonzero(bound[at] >= max(least[at], -LARGEST))
+        if len(hits) > SEEDS * most:  # the most promising rows give a score that the others must reach
+            first = hits[np.argpartition(-bound[at, hits], SEEDS * most)[:SEEDS * most]]
+            hits = hits[bound[at, hits] >= _cut(_scores(query[at], rows[left[first]]), most)]
+        scores = _scores(query[at], rows[left[hits]])
+        best = scores >= _cut(scores, most)
+        yield at, left[hits[best]], scores[best]
+
+
+def _cut(scores: np.ndarray, most: int) -> int:
+    """The worst of the ``most`` best scores, or less if there are fewer."""
+    return np.partition(scores, -most)[-most] if len(scores) > most else -LARGEST
 
 
 def nearest_vectors(rows: DataFrame, queries: Column, vec_id: str = "vec_id", vector: str = "embedding",
