@@ -1,171 +1,173 @@
-"""Greedy consumption folds: stock and balances used by requests in order.
-
-A request takes ``q`` units from its key's capacity if the capacity left is
-at least ``q``; a rejected request takes nothing, so a later, smaller request
-may still pass (stock 10 with quantities 6, 5, 4 gives accept, reject,
-accept). This is not a running sum, and the naive form (all of a key's
-requests folded in one task) breaks when one drug or patient holds a large
-share of the requests. The fold is therefore done in three exact steps:
-
-1. **Fast path.** While the key's cumulative demand stays within capacity
-   every request is accepted. A bucketed running sum finds, per key, the
-   first request that overruns it (the saturation point). Everything before
-   it is decided without any fold.
-2. **Tail transfer tables** (integer capacities). From the saturation point
-   on, the capacity left is below the saturating quantity, so it lives in a
-   small range ``0..R``. The tail is cut into time chunks; each chunk, in
-   parallel, computes where every possible entry state ends up (a vector of
-   ``R + 1`` integers, simulated for all states at once with numpy).
-3. **Compose and replay.** Per key, the small chunk tables are composed in
-   order to get each chunk's entry state, and each chunk is replayed from
-   its entry state to give every request its outcome.
-
-Chunks follow request order, so a key's tail is spread over as many tasks as
-it has chunks.
+"""Stock and balances used by requests in order, with one key's requests spread over many tasks.
+
+A request takes ``q`` units from what is left of its key's capacity if that is at least ``q``; a rejected request takes
+nothing, so a later, smaller one may still pass (10 units asked for 6, 5 and 4 give accept, reject, accept). This is
+no running sum, and it seems to need all requests of a key in one task. But what a stretch of requests does to the
+amount left is a function of the amount it meets, and such functions compose:
+
+1. Rows are cut into ranges of about equal row counts along key and order. Only keys that reach over a cut need more.
+2. While a key's running sum stays within its capacity everything is accepted, so the amount left at a cut is known.
+3. For each later stretch its function is built: how much it takes, by the amount it meets. The function is
+   constant between a few breakpoints, so its size follows the requests, not the stock or the balance.
+4. Per key the functions are applied one after the other, which gives the amount left at every cut. Then each range is
+   replayed from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups, time_bucket
-from clinicspark.session import cut_lineage, reuse
+from clinicspark.operators.ordering import BUCKET, in_ranges
+from clinicspark.session import cut_lineage
 
 ACCEPTED, LOW, BAD = "ACCEPTED", "LOW", "BAD_QUANTITY"
 
-# default width of a tail chunk, in seconds
-CHUNK_SECONDS = 86_400
+# a function with more breakpoints than this is handed on, and the next one starts after it
+MOST_BREAKPOINTS = 10_000
+_ENTRY = pa.schema([("key", pa.int64()), (BUCKET, pa.int64()), ("meets", pa.int64())])
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+class Taken:
+    """What a stretch of requests takes, by the amount it meets (``low`` to ``high``).
 
+    From ``starts[i]`` up to the next start it takes ``takes[i]``.
+    """
 
-def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Sequence[str], qty: str,
-                   cap: str, time_col: str | None = None, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    def __init__(self, low: int, high: int):
+        self.low, self.high = low, high
+        self.starts, self.takes = np.array([low]), np.array([0])
+
+    def request(self, q: int) -> None:
+        """Add a request for ``q`` units at the end; ``q`` isn't negative."""
+        ends = np.append(self.starts[1:] - 1, self.high)
+        granted = self.starts - self.takes >= q
+        divided = ~granted & (ends - self.takes >= q)  # enough is left for some of these amounts only
+        cuts, above = self.takes[divided] + q, self.takes[divided] + q
+        self.takes = self.takes + q * granted
+        if len(cuts):
+            order = np.argsort(starts := np.append(self.starts, cuts), kind="stable")
+            takes = np.append(self.takes, above)[order]
+            new = np.append(True, takes[1:] != takes[:-1])
+            self.starts, self.takes = starts[order][new], takes[new]
+
+
+def _functions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The functions of each key's rows in a range, in order; ``next`` is the key's next range."""
+    at, held, part = None, None, 0
+
+    def result() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"key": at[0], "next": at[1], "part": part, "starts": held.starts.tolist(),
+                                            "takes": held.takes.tolist()}])
+
+    for batch in batches:
+        for key, following, low, high, q in zip(*(c.to_pylist() for c in batch.columns)):
+            if (key, following) != at:
+                if held:
+                    yield result()
+                at, held, part = (key, following), Taken(low, high), 0
+            if q is not None and q <= high:
+                held.request(q)
+                if len(held.starts) > most:
+                    yield result()
+                    held, part = Taken(min(low, 0), high), part + 1
+    if held:
+        yield result()
+
+
+def _compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The amount that each range of a key meets, from the functions of the ranges before it."""
+    at, left = (None, None), 0
+    for batch in batches:
+        met = []
+        for row in batch.to_pylist():
+            if (row["key"], row["next"]) != at and at[0] is not None:
+                met.append((*at, left))
+            if row["key"] != at[0]:
+                left = row["starts"][0]  # the first range meets a known amount
+            at = row["key"], row["next"]
+            left -= row["takes"][np.searchsorted(row["starts"], left, "right") - 1]
+        yield _entries(met)
+    if at[0] is not None:
+        yield _entries([(*at, left)])
+
+
+def _entries(met: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, row)) for row in met], _ENTRY)
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row with whether it was granted and what is left after it; the last three columns say where to start."""
+    at, left = None, 0
+    for batch in batches:
+        granted, after = [], []
+        for key, meets, q in zip(*(c.to_pylist() for c in batch.columns[-3:])):
+            if key != at:
+                at, left = key, meets
+            passes = None if q is None else left >= q
+            if passes:
+                left -= q
+            granted.append(passes)
+            after.append(left)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(granted, pa.bool_()), pa.array(after, pa.int64())],
+                                         [*batch.schema.names[:-3], "granted", "after"])
+
+
+def consume_in_order(rows: DataFrame, key: str, order: Sequence[str], quantity: str, capacity: str,
+                     ranges: int | None = None, breakpoints: int = MOST_BREAKPOINTS) -> DataFrame:
+    """``rows`` with ``granted`` and ``after``, the units of ``key`` that are left after each row.
+
+    Every row names its key's ``capacity``, the same for all rows of a key. ``quantity`` is not negative; a row without
+    one asks for nothing and is told what is left. ``order`` is a total order within a key. ``ranges`` is the number of
+    ranges to cut the rows into (Spark's choice if not given), ``breakpoints`` the most that one function holds. The
+    result is stored in the checkpoint folder.
+    """
+    cut = in_ranges(rows, [key], [F.col(c) for c in order], ranges)
+    whole = Window.partitionBy(key)
+    along = whole.orderBy(BUCKET)
+    used = F.coalesce(F.sum("_sum").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # a key that reaches over a cut is the last or the first of its range, so these are two rows a range at most
+    parts = cut_lineage(
+        cut.groupBy(key, BUCKET).agg(F.coalesce(F.sum(quantity), F.lit(0)).alias("_sum"), F.max(quantity).alias("_most"),
+                                     F.max(capacity).alias("_cap"))
+        .withColumns({"_parts": F.count(F.lit(1)).over(whole), "_used": used, "_most": F.max("_most").over(whole),
+                      "_next": F.lead(BUCKET).over(along)}).where("_parts > 1"))
+    known = F.col("_used") <= F.col("_cap")
+    meets = F.col("_cap") - F.col("_used")
+    # once a request was refused, less than the largest quantity is left
+    asked = parts.where((F.col("_used") + F.col("_sum") > F.col("_cap")) & F.col("_next").isNotNull()).select(
+        key, BUCKET, "_next", F.when(known, meets).otherwise(F.least("_cap", F.lit(0))).alias("_low"),
+        F.when(known, meets).otherwise(F.least("_cap", "_most")).alias("_high"))
+    functions = cut.join(F.broadcast(asked), [key, BUCKET]).sortWithinPartitions(key, *order).select(
+        key, "_next", "_low", "_high", F.col(quantity).cast("long")).mapInArrow(
+        lambda batches: _functions(batches, breakpoints), "key long, next long, part long, starts array<long>, takes array<long>")
+    later = functions.repartition("key").sortWithinPartitions("key", "next", "part").mapInArrow(
+        _compose, f"key long, {BUCKET} long, meets long")
+    entries = cut_lineage(parts.where(known).select(F.col(key).alias("key"), F.col(BUCKET).cast("long"), meets.alias("meets"))
+                          .unionByName(later).withColumnsRenamed({"key": key, "meets": "_meets"}))
+    schema = T.StructType([*rows.schema.fields, T.StructField("granted", T.BooleanType()),
+                           T.StructField("after", T.LongType())])
+    return cut_lineage(
+        cut.join(F.broadcast(entries), [key, BUCKET], "left").sortWithinPartitions(key, *order).select(
+            *rows.columns, F.col(key).alias("_key"), F.coalesce("_meets", capacity).cast("long").alias("_meets"),
+            F.col(quantity).cast("long").alias("_quantity")).mapInArrow(_replay, schema))
+
+
+def greedy_consume(lines: DataFrame, capacity: DataFrame, key: str, order: Sequence[str], qty: str, cap: str,
+                   ranges: int | None = None, breakpoints: int = MOST_BREAKPOINTS) -> DataFrame:
     """Outcome of every line consuming integer capacity per ``key`` in ``order``.
 
-    ``lines`` has ``key``, the ``order`` columns (unique per key, starting with
-    a timestamp ``time_col``) and integer ``qty``; ``capacity`` has ``key`` and
-    integer ``cap`` (NULL counts as 0). Lines whose key has no capacity row
-    must be removed by the caller. Adds ``outcome`` (ACCEPTED, LOW when the
-    capacity left is below the quantity, BAD_QUANTITY when the quantity is not
-    positive) and ``after`` (capacity left after the line). A key's tail
-    (from its first overrun on) goes through chunked transfer tables, so a
-    heavy key is split by time.
+    ``capacity`` has ``key`` and integer ``cap`` (NULL counts as 0); lines whose key has no capacity row must be removed
+    by the caller. Adds ``outcome`` (ACCEPTED, LOW when less than the quantity is left, BAD_QUANTITY when the quantity
+    is not positive) and ``after`` (capacity left after the line).
     """
-    time_col = time_col or order[0]
-    caps = capacity.select(key, F.coalesce(F.col(cap), F.lit(0)).cast("long").alias("_cap"))
-    base = lines.join(caps, key)
-    q = F.col(qty)
-    demand = F.when(q > 0, q).otherwise(F.lit(0)).cast("long")
-    ordered = [F.col(c) for c in order]
-    run = bucketed_running_sum(base, [key], ordered, demand, "_p_incl", inclusive=True)
-    over = (q > 0) & (F.col("_p_incl") > F.col("_cap")) & (F.col("_cap") > 0)
-    sat = (run.filter(over).groupBy(key)
-           .agg(F.min(_order_struct(order)).alias("_sat"))
-           .select(key, "_sat"))
-    run = reuse(run.join(sat, key, "left"))
-    held = [run]
-    pos = _order_struct(order)
-    in_tail = F.col("_sat").isNotNull() & (pos >= F.col("_sat"))
-
-    # capacity never positive: nothing can ever be accepted
-    dead = run.filter(F.col("_cap") <= 0).select(
-        *lines.columns,
-        F.when((q > 0) | (F.col("_cap") < q), F.lit(LOW)).otherwise(F.lit(BAD)).alias("outcome"),
-        F.col("_cap").alias("after"))
-    live = run.filter(F.col("_cap") > 0)
-    fast = live.filter(~in_tail).select(
-        *lines.columns,
-        F.when(q > 0, F.lit(ACCEPTED)).otherwise(F.lit(BAD)).alias("outcome"),
-        (F.col("_cap") - F.col("_p_incl")).alias("after"))
-    tail = live.filter(in_tail)
-    # the capacity left when the saturating line arrives bounds the tail's states
-    entry = (tail.filter(pos == F.col("_sat"))
-             .select(key, (F.col("_cap") - F.col("_p_incl") + q).alias("_r")))
-    tail = tail.join(entry, key)
-    decided = _tail_fold(tail.withColumn("_chunk", time_bucket(F.col(time_col), chunk_seconds)), key, order, qty, held)
-    # the result is written to the checkpoint folder, so the cached inputs can go
-    result = cut_lineage(dead.unionByName(fast).unionByName(decided.select(*lines.columns, "outcome", "after")))
-    for df in held:
-        df.unpersist()
-    return result
-
-
-_TABLE_SCHEMA = T.StructType([
-    T.StructField("_key", T.LongType()), T.StructField("_chunk", T.LongType()),
-    T.StructField("_table", T.ArrayType(T.LongType())),
-])
-_ENTRY_SCHEMA = T.StructType([
-    T.StructField("_key", T.LongType()), T.StructField("_chunk", T.LongType()),
-    T.StructField("_entry", T.LongType()),
-])
-
-
-def _chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Where each entry state 0..R ends after this chunk's lines."""
-    pdf = pdf.sort_values("_seq", kind="stable")
-    r = int(pdf["_r"].iloc[0])
-    state = np.arange(r + 1, dtype=np.int64)
-    for qv in pdf["_q"].to_numpy(dtype=np.int64):
-        if qv > 0:
-            state = state - qv * (state >= qv)
-    return pd.DataFrame({"_key": [pdf["_key"].iloc[0]], "_chunk": [pdf["_chunk"].iloc[0]],
-                         "_table": [state.tolist()]})
-
-
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Entry state of each chunk of one key, composing chunk tables in order."""
-    pdf = pdf.sort_values("_chunk", kind="stable")
-    state = int(pdf["_r"].iloc[0])
-    entries = []
-    for table in pdf["_table"]:
-        entries.append(state)
-        state = int(table[state])
-    return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_entry": entries})
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Outcome and capacity left of each line of one chunk, from its entry state."""
-    pdf = pdf.sort_values("_seq", kind="stable")
-    state = int(pdf["_entry"].iloc[0])
-    outcomes, after = [], []
-    for qv in pdf["_q"].to_numpy(dtype=np.int64):
-        if qv <= 0:
-            outcomes.append(BAD)
-        elif state >= qv:
-            state -= int(qv)
-            outcomes.append(ACCEPTED)
-        else:
-            outcomes.append(LOW)
-        after.append(state)
-    return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(),
-                         "_seq": pdf["_seq"].to_numpy(), "outcome": outcomes, "after": after})
-
-
-def _tail_fold(tail: DataFrame, key: str, order: Sequence[str], qty: str, held: list) -> DataFrame:
-    # (key, chunk, seq) identifies a line exactly and deterministically, so the
-    # replayed outcomes join back without relying on generated row ids
-    w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    t = reuse(tail.withColumn("_seq", F.row_number().over(w).cast("long"))
-              .withColumn("_key", F.col(key).cast("long")).withColumn("_q", F.col(qty).cast("long")))
-    held.append(t)
-    slim = t.select("_key", "_chunk", "_seq", "_q", "_r")
-    tables = map_sorted_groups(slim, ["_key", "_chunk"], ["_seq"], _chunk_table, _TABLE_SCHEMA)
-    r = slim.select("_key", "_r").distinct()
-    entries = map_sorted_groups(tables.join(r, "_key"), ["_key"], ["_chunk"], _compose, _ENTRY_SCHEMA)
-    replay_in = slim.drop("_r").join(entries, ["_key", "_chunk"])
-    schema = T.StructType([
-        T.StructField("_key", T.LongType()), T.StructField("_chunk", T.LongType()),
-        T.StructField("_seq", T.LongType()), T.StructField("outcome", T.StringType()),
-        T.StructField("after", T.LongType()),
-    ])
-    decided = map_sorted_groups(replay_in, ["_key", "_chunk"], ["_seq"], _replay, schema)
-    return t.join(decided, ["_key", "_chunk", "_seq"])
+    caps = capacity.select(key, F.coalesce(F.col(cap), F.lit(0)).cast("long").alias("_capacity"))
+    asks = lines.join(caps, key).withColumn("_asks", F.when(F.col(qty) > 0, F.col(qty)))
+    outcome = F.when(F.col("granted"), ACCEPTED).when(F.col("after") < F.col(qty), LOW).otherwise(BAD)
+    return consume_in_order(asks, key, order, "_asks", "_capacity", ranges, breakpoints).select(
+        *lines.columns, outcome.alias("outcome"), "after")

@@ -62,7 +62,7 @@ def _posts(log: DataFrame) -> DataFrame:
 
 def validate_form_posts(db: ClinicTables) -> DataFrame:
     """Form-rule violations of every posted form; deletions and unknown actions have no form and give no row."""
-    return _posts(db.form_log).where(F.col("action").isin(*ACTION_FORMS)).select("post_id", "violations")
+    return _posts(db.form_log).where(F.col("action").isin(*ACTION_FORMS)).select("post_id", "action", "violations")
 
 
 def _judge(db: ClinicTables) -> DataFrame:

@@ -19,23 +19,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicspark import codes
 from clinicspark.operators import booking, consultation, payments
 from clinicspark.operators.applied import Applied
 from clinicspark.operators.ordering import bucketed_rank, bucketed_running_sum
+from clinicspark.operators.payments import ORDER, UNITS, units
 from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import ClinicTables
 
-UNITS = 1_000_000
-ORDER = ["request_time", "request_id"]
-
-
-def _units(amount: str) -> Column:
-    return F.coalesce(F.round(F.col(amount) * UNITS), F.lit(0)).cast("long")
-
 
 def _walk_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Payments and refunds of each account in order; only the account at hand is remembered, never its rows."""
@@ -73,7 +67,7 @@ def _settle(db: ClinicTables, cancelled: DataFrame) -> DataFrame:
     ``change`` is what the patient's balance gains, in millionths; ``removed`` is the charge a cancellation deletes.
     """
     pays = payments.settlement_context(db, db.requests("pay"))
-    charge = F.struct("payment_id", _units("insurance_amount").alias("amount"),
+    charge = F.struct("payment_id", units("insurance_amount").alias("amount"),
                       F.coalesce(F.col("pay_status") == codes.PAID, F.lit(False)).alias("paid"))
     charges = (db.payment.where(F.col("fee_type") == codes.FEE_REGISTRATION).join(
         cancelled.select("registration_id"), "registration_id", "left_semi")
@@ -83,10 +77,10 @@ def _settle(db: ClinicTables, cancelled: DataFrame) -> DataFrame:
                .join(balances, "_reg_patient", "left"))
     # visits without a patient have an account each, so that they don't meet in one task
     account = F.coalesce("_reg_patient", -1 - F.col("registration_id")).alias("account")
-    shared = [account, *ORDER, _units("_b0").alias("balance")]
+    shared = [account, *ORDER, units("_b0").alias("balance")]
     known = F.coalesce(F.col("_static") != "NOT_FOUND", F.lit(True))
     rows = pays.where(known).select(
-        *shared, "payment_id", _units("insurance_amount").alias("amount"), F.col("_static").alias("fixed"),
+        *shared, "payment_id", units("insurance_amount").alias("amount"), F.col("_static").alias("fixed"),
         F.lit(None).cast(charges.schema["charges"].dataType).alias("charges")).unionByName(refunds.select(
             *shared, F.lit(-1).cast("long").alias("payment_id"), F.lit(0).cast("long").alias("amount"),
             F.lit(None).cast("string").alias("fixed"), "charges"))
@@ -131,7 +125,7 @@ def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: Data
     order = [F.col(c) for c in ORDER]
     at = F.struct(*ORDER)
     asked = booking.booking_context(db, db.requests("book")).join(live, ["patient_id", "schedule_id"], "left").select(
-        *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", "_static", _units("insurance_balance").alias("_b0"),
+        *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", "_static", units("insurance_balance").alias("_b0"),
         F.coalesce("remain_slots", F.lit(0)).cast("long").alias("_slots"), F.coalesce(
             F.col("_always") | (at < F.col("_until")), F.lit(False)).alias("_held"),
         F.coalesce(at > F.col("_from"), F.lit(False)).alias("_revived"), F.lit(True).alias("_asked"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from clinicspark.session import cut_lineage
 
-_B, _N, _OFF = "_bucket", "_bucket_rows", "_bucket_offset"
+BUCKET = "_bucket"
+_B, _N, _OFF = BUCKET, "_bucket_rows", "_bucket_offset"
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -37,13 +38,16 @@ def _join_offsets(df: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> Dat
     return out
 
 
-def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """``df`` with a bucket for each range of about equal row counts along ``keys`` and ``order``.
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` with a ``BUCKET`` for each range of about equal row counts along ``keys`` and ``order``.
 
     Splitters come from a sample, so a rush on one key is cut wherever it is dense. The rows are stored, because
-    other splitters would be drawn if they were computed again.
+    other splitters would be drawn if they were computed again. Each range is one partition of the result. Spark
+    chooses how many there are, unless ``ranges`` says so.
     """
-    return cut_lineage(df.repartitionByRange(*_cols(keys), *order).withColumn(_B, F.spark_partition_id()))
+    by = [*_cols(keys), *order]
+    cut = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    return cut_lineage(cut.withColumn(_B, F.spark_partition_id()))
 
 
 def join_known(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
@@ -59,7 +63,7 @@ def bucketed_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
 
     ``bucket`` is a sortable Column, ascending along ``order``, never NULL; without it the rows are cut into ranges.
     """
-    b = _in_ranges(df, keys, order) if bucket is None else df.withColumn(_B, bucket)
+    b = in_ranges(df, keys, order) if bucket is None else df.withColumn(_B, bucket)
     counts = b.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias(_N))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
@@ -75,7 +79,7 @@ def bucketed_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     With ``inclusive`` the row itself is counted too. ``order`` must be a total
     order within a key (end it with a unique column) so the sum is exact.
     """
-    b = _in_ranges(df.withColumn("_v", value), keys, order)
+    b = in_ranges(df.withColumn("_v", value), keys, order)
     sums = b.groupBy(*keys, _B).agg(F.sum("_v").alias(_N))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, _B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
@@ -113,43 +117,3 @@ def desc_time_bucket(ts: Column, seconds: int) -> Column:
 def first_char_bucket(text: Column) -> Column:
     """Bucket for ordering text ascending (binary order) with NULLs first."""
     return F.coalesce(F.concat(F.lit("1"), F.substring(text, 1, 1)), F.lit("0"))
-
-
-def map_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn, schema) -> DataFrame:
-    """Run ``fn`` on every group of ``keys``, rows sorted by ``order``, in few Python calls.
-
-    Rows are hash-partitioned on ``keys`` and sorted inside each partition, so
-    a group's rows are contiguous; ``mapInPandas`` then hands over whole Arrow
-    batches and each batch's complete groups are processed in one call (a
-    group cut by a batch boundary is carried into the next batch). This
-    avoids the per-group cost of ``applyInPandas`` when groups are many and
-    small. ``fn(group: pandas.DataFrame) -> pandas.DataFrame`` must return
-    rows of ``schema``; keys must not be NULL.
-    """
-    import pandas as pd
-
-    names = list(keys)
-
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf.iloc[-1]
-            tail = (pdf[names] == last[names]).all(axis=1)
-            carry, done = pdf[tail], pdf[~tail]
-            if len(done):
-                yield _apply_groups(done, names, fn)
-        if carry is not None and len(carry):
-            yield _apply_groups(carry, names, fn)
-
-    laid = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return laid.mapInPandas(run, schema)
-
-
-def _apply_groups(pdf, names, fn):
-    import pandas as pd
-    parts = [fn(g) for _, g in pdf.groupby(names, sort=False)]
-    return pd.concat(parts, ignore_index=True) if parts else None

@@ -1,10 +1,10 @@
 """Settling charges and cancelling visits, applied in request order.
 
 Settlement debits the insured part of a charge from the patient's insurance
-balance. A rejected request uses nothing, so this is a greedy fold per
-patient: a bucketed running sum decides every request while the patient's
-demand fits the balance, and only the requests from the first overrun on are
-folded (per patient, in pandas) with the balance left at that point.
+balance. A rejected request uses nothing, so a later, smaller one may pass;
+``folds`` decides this with a patient's requests spread over many tasks.
+Money is compared in whole millionths: sums of doubles would depend on the
+order in which they are added, and an exact fit could fail.
 
 Cancellation has a closed form: per registration only the first authorized
 request can succeed, because a successful one makes the visit no longer
@@ -13,17 +13,21 @@ waiting and a past-date rejection stays past-date for later requests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.operators.applied import Applied
-from clinicspark.operators.ordering import bucketed_running_sum, map_sorted_groups
+from clinicspark.operators.folds import consume_in_order
 from clinicspark.session import cut_lineage, reuse
 from clinicspark.sources.tables import ClinicTables
 
+UNITS = 1_000_000
+ORDER = ["request_time", "request_id"]
+
 
 def settlement_context(db: ClinicTables, req: DataFrame) -> DataFrame:
     """Each payment request with its charge, visit, patient and balance, and the outcome that stored rows alone give it."""
@@ -51,33 +55,55 @@ def settlement_context(db: ClinicTables, req: DataFrame) -> DataFrame:
             .withColumn("_amt", F.col("insurance_amount")))
 
 
-_TAIL_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType()),
-    T.StructField("balance_after", T.DoubleType()),
-])
-
-
-def _settle_tail(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential settlement of one patient's requests from the first overrun on."""
-    pdf = pdf.sort_values(["request_time", "request_id"], kind="stable")
-    balance = float(pdf["entry_balance"].iloc[0])
-    paid = set(pdf.loc[pdf["paid_before"], "payment_id"].tolist())
-    rows = []
-    for r in pdf.itertuples(index=False):
-        if isinstance(r.fixed, str):
-            rows.append((r.request_id, r.fixed, balance))
-        elif r.payment_id in paid:
-            rows.append((r.request_id, "ALREADY_PAID", balance))
-        elif balance < r.amount:
-            rows.append((r.request_id, "LOW_BALANCE", balance))
-        else:
-            balance -= r.amount
-            paid.add(r.payment_id)
-            rows.append((r.request_id, "ACCEPTED", balance))
-    return pd.DataFrame(rows, columns=["request_id", "outcome", "balance_after"])
-
-
-def settle_payments(db: ClinicTables, req: DataFrame | None = None) -> Applied:
+def units(amount: str) -> Column:
+    """An amount of money in whole millionths; NULL counts as 0."""
+    return F.coalesce(F.round(F.col(amount) * UNITS), F.lit(0)).cast("long")
+
+
+def _settle_patient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Requests of whole patients one after the other, remembering only the patient at hand and the charges paid."""
+    patient, balance, paid = None, 0, set()
+    for rows in batches:
+        found = []
+        for r in rows.itertuples(index=False):
+            if r.patient_id != patient:
+                patient, balance, paid = r.patient_id, r.balance, set()
+            outcome = r.fixed
+            if outcome is None:
+                outcome = "ALREADY_PAID" if r.payment_id in paid else "LOW_BALANCE" if balance < r.amount else "ACCEPTED"
+            if outcome == "ACCEPTED":
+                balance -= r.amount
+                paid.add(r.payment_id)
+            found.append((r.request_id, outcome, balance))
+        yield pd.DataFrame(found, columns=["request_id", "outcome", "after"])
+
+
+def _settle(live: DataFrame, ranges: int | None) -> DataFrame:
+    """``request_id``, ``outcome`` and balance ``after`` of requests by patients with a balance.
+
+    Balances only fall, so a charge that was refused once is refused again, and one request for each charge decides.
+    A charge below zero would raise a balance; patients with such charges are walked request by request.
+    """
+    live = reuse(live.select("request_id", "request_time", "patient_id", "payment_id", F.col("_static").alias("fixed"),
+                             units("_amt").alias("amount"), units("_b0").alias("balance")))
+    credited = live.where("amount < 0").select("patient_id").distinct()
+    walked = live.join(credited, "patient_id", "left_semi").repartition("patient_id").sortWithinPartitions(
+        "patient_id", *ORDER).mapInPandas(_settle_patient, "request_id long, outcome string, after long")
+    rest = live.join(credited, "patient_id", "left_anti")
+    first = rest.where("fixed is null").groupBy("payment_id").agg(F.min(F.struct(*ORDER)).alias("_first"))
+    asks = F.col("fixed").isNull() & (F.struct(*ORDER) == F.col("_first"))
+    judged = consume_in_order(rest.join(first, "payment_id", "left").withColumn("_asks", F.when(asks, F.col("amount"))),
+                              "patient_id", ORDER, "_asks", "balance", ranges)
+    granted = judged.where("granted").select("payment_id", F.lit(True).alias("_paid"))
+    again = F.when(F.col("_paid"), "ALREADY_PAID").otherwise("LOW_BALANCE")
+    outcome = F.coalesce("fixed", F.when(F.col("granted"), "ACCEPTED").otherwise(again))
+    found = cut_lineage(judged.join(granted, "payment_id", "left").select("request_id", outcome.alias("outcome"), "after")
+                        .unionByName(walked))
+    live.unpersist()
+    return found
+
+
+def settle_payments(db: ClinicTables, req: DataFrame | None = None, ranges: int | None = None) -> Applied:
     """Apply payment requests in (request_time, request_id) order.
 
     Outcomes, first that applies: NOT_FOUND (no payment or registration),
@@ -85,54 +111,26 @@ def settle_payments(db: ClinicTables, req: DataFrame | None = None) -> Applied:
     (stored or paid earlier in the batch), BAD_DATA (NULL balance),
     LOW_BALANCE (balance below the insured part), ACCEPTED (balance debited by
     the insured part; the charge becomes PAID by insurance at request_time).
-    Self-pay parts are never debited.
+    Self-pay parts are never debited. ``ranges`` is the number of tasks that share the requests (Spark's choice if not
+    given).
     """
-    req = db.requests("pay") if req is None else req
-    ctx = settlement_context(db, req)
-    order = [F.col("request_time"), F.col("request_id")]
-    # requests of a resolved patient with a balance take part in the fold; those
-    # already decided (charge stored as paid) only read the running balance
-    live = ctx.filter(F.col("patient_id").isNotNull() & F.col("_b0").isNotNull())
-    active = F.col("_static").isNull()
-    first_w = Window.partitionBy("patient_id", "payment_id", "_static").orderBy(*order)
-    live = live.withColumn("_first", active & (F.row_number().over(first_w) == 1))
-    live = bucketed_running_sum(live, ["patient_id"], order,
-                                F.when(F.col("_first"), F.col("_amt")).otherwise(F.lit(0.0)), "_p_incl",
-                                inclusive=True)
-    over = F.col("_first") & (F.col("_p_incl") > F.col("_b0"))
-    sat = live.filter(over).groupBy("patient_id").agg(F.min(F.struct(*order)).alias("_sat"))
-    live = reuse(live.join(sat, "patient_id", "left"))
-    in_tail = F.col("_sat").isNotNull() & (F.struct(*order) >= F.col("_sat"))
-    fast = live.filter(~in_tail).select(
-        "request_id",
-        F.coalesce(F.col("_static"), F.when(F.col("_first"), "ACCEPTED").otherwise("ALREADY_PAID"))
-        .alias("outcome"),
-        (F.col("_b0") - F.col("_p_incl")).alias("balance_after"))
-    fast_paid = live.filter(~in_tail & F.col("_first")).select("patient_id", "payment_id") \
-        .withColumn("paid_before", F.lit(True))
-    tail = live.filter(in_tail)
-    entry = tail.filter(F.struct(*order) == F.col("_sat")).select(
-        "patient_id", (F.col("_b0") - F.col("_p_incl") + F.col("_amt")).alias("entry_balance"))
-    tail_in = (tail.join(entry, "patient_id").join(fast_paid, ["patient_id", "payment_id"], "left")
-               .select("patient_id", "request_id", "request_time", "payment_id",
-                       F.col("_amt").alias("amount"), F.col("_static").alias("fixed"), "entry_balance",
-                       F.coalesce("paid_before", F.lit(False)).alias("paid_before")))
-    folded = map_sorted_groups(tail_in, ["patient_id"], ["request_time", "request_id"], _settle_tail, _TAIL_SCHEMA)
-    decided = fast.unionByName(folded)
+    ctx = reuse(settlement_context(db, db.requests("pay") if req is None else req))
+    # requests for charges stored as paid take part too: they are told the balance at their time
+    decided = _settle(ctx.where("patient_id is not null and _b0 is not null"), ranges)
     out = cut_lineage(ctx.join(decided, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("outcome"), F.col("_static")).alias("outcome"), "payment_id",
-        "patient_id", F.when(F.col("patient_id").isNotNull(), F.col("balance_after")).alias("balance_after"),
-        "request_time", "_amt"))
-    live.unpersist()
+        "request_id", F.coalesce("outcome", "_static").alias("outcome"), "payment_id", "patient_id",
+        (F.col("after") / UNITS).alias("balance_after"), "request_time", "_amt"))
+    ctx.unpersist()
     return Applied(out.drop("request_time", "_amt"), settlement_tables(db, out))
 
 
 def settlement_tables(db: ClinicTables, out: DataFrame) -> dict[str, DataFrame]:
     """Patients and charges after the accepted payments of ``out``."""
     acc = out.filter(F.col("outcome") == "ACCEPTED")
-    debit = acc.groupBy("patient_id").agg(F.sum("_amt").alias("_debit"))
-    patient = db.patient.join(debit, "patient_id", "left").withColumn(
-        "insurance_balance", F.col("insurance_balance") - F.coalesce(F.col("_debit"), F.lit(0.0))).drop("_debit")
+    debit = acc.groupBy("patient_id").agg(F.sum(units("_amt")).alias("_debit"))
+    patient = db.patient.join(debit, "patient_id", "left").withColumn("insurance_balance", F.when(
+        F.col("_debit").isNull(), F.col("insurance_balance")).otherwise(
+        (units("insurance_balance") - F.col("_debit")) / UNITS)).drop("_debit")
     paid = acc.select("payment_id", F.col("request_time").alias("_paid_at"))
     payment = db.payment.join(paid, "payment_id", "left").select(
         "payment_id", "registration_id", "fee_type", "insurance_amount", "self_pay_amount",
@@ -148,8 +146,8 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
 
     Outcomes, first that applies: NOT_FOUND (no registration, or NULL or
     unknown account), FORBIDDEN (a patient account cancelling another
-    patient's visit), NOT_WAITING, BAD_DATA (no session, or no session date), PAST_DATE (session
-    before the request's date), ACCEPTED: the visit is cancelled, the slot
+    patient's visit), NOT_WAITING, BAD_DATA (no session), PAST_DATE (session before
+    the request's date; one without a date never is), ACCEPTED: the visit is cancelled, the slot
     returned (no cap), and its lowest PAID registration charge deleted with
     the insured part refunded to an existing patient.
     """
@@ -178,7 +176,7 @@ def decide_cancellations(db: ClinicTables, req: DataFrame, saved: DataFrame | No
         F.col("_acc_patient").isNull() | ~F.coalesce(F.col("_acc_patient") == F.col("_reg_patient"), F.lit(False)))
     gate = F.when(not_found, "NOT_FOUND").when(F.coalesce(forbidden, F.lit(False)), "FORBIDDEN")
     own = (F.when(F.coalesce(F.col("visit_status"), F.lit("")) != codes.WAITING, "NOT_WAITING")
-           .when(F.col("_sch_found").isNull() | F.col("_date").isNull(), "BAD_DATA")
+           .when(F.col("_sch_found").isNull(), "BAD_DATA")
            .when(F.col("_date") < F.to_date("request_time"), "PAST_DATE")
            .otherwise("ACCEPTED"))
     r = r.withColumn("_gate", gate).withColumn("_own", own)

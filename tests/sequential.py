@@ -50,8 +50,13 @@ def book(users, pats, sch, regs, requests):
     return out
 
 
+def units(v):
+    """Money in whole millionths, so that an exact fit doesn't hang on how doubles add up."""
+    return None if v is None else round(v * 1_000_000)
+
+
 def settle(users, pats, regs, pays, requests):
-    bal = {k: v.insurance_balance for k, v in pats.items()}
+    bal = {k: units(v.insurance_balance) for k, v in pats.items()}
     paid = {k for k, v in pays.items() if v.pay_status == "已支付"}
     out = {}
     for r in requests.sort_values(["request_time", "request_id"]).itertuples():
@@ -65,18 +70,18 @@ def settle(users, pats, regs, pays, requests):
             out[r.request_id] = ("FORBIDDEN", None)
             continue
         pt = rg.patient_id
-        b = bal.get(pt)
+        b, amount = bal.get(pt), units(p.insurance_amount)
         if p.payment_id in paid:
             o = "ALREADY_PAID"
         elif b is None:
             o = "BAD_DATA"
-        elif b < p.insurance_amount:
+        elif b < amount:
             o = "LOW_BALANCE"
         else:
             o = "ACCEPTED"
-            bal[pt] = b - p.insurance_amount
+            bal[pt] = b - amount
             paid.add(p.payment_id)
-        out[r.request_id] = (o, None if bal.get(pt) is None else round(bal[pt], 6))
+        out[r.request_id] = (o, bal.get(pt))
     return out
 
 
@@ -92,9 +97,9 @@ def cancel(users, sch, regs, requests):
             out[r.request_id] = "FORBIDDEN"
         elif status[rid] != "待就诊":
             out[r.request_id] = "NOT_WAITING"
-        elif sch.get(rg.schedule_id) is None or sch[rg.schedule_id].date is None:
+        elif sch.get(rg.schedule_id) is None:
             out[r.request_id] = "BAD_DATA"
-        elif sch[rg.schedule_id].date < r.request_time.date():
+        elif sch[rg.schedule_id].date is not None and sch[rg.schedule_id].date < r.request_time.date():
             out[r.request_id] = "PAST_DATE"
         else:
             out[r.request_id] = "ACCEPTED"
@@ -130,13 +135,7 @@ def dispense(stock, lines):
 
 
 def mixed(users, pats, sch, regs, pays, requests, saved):
-    """Bookings, payments and cancellations in one order with the saves ``saved`` (request ids that succeeded).
-
-    Money counts in millionths, so that an exact fit doesn't hang on how doubles add up.
-    """
-    def units(v):
-        return None if v is None else round(v * 1_000_000)
-
+    """Bookings, payments and cancellations in one order with the saves ``saved`` (request ids that succeeded)."""
     remain = {k: (0 if v.remain_slots is None else v.remain_slots) for k, v in sch.items()}
     status = {k: v.visit_status for k, v in regs.items()}
     visits = {}
@@ -195,9 +194,9 @@ def mixed(users, pats, sch, regs, pays, requests, saved):
         if status[rid] != "待就诊":
             return "NOT_WAITING"
         session = sch.get(visit.schedule_id)
-        if session is None or session.date is None:
+        if session is None:
             return "BAD_DATA"
-        if session.date < r.request_time.date():
+        if session.date is not None and session.date < r.request_time.date():
             return "PAST_DATE"
         status[rid] = LIVE_CANCELLED
         remain[visit.schedule_id] += 1

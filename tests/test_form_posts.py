@@ -122,8 +122,10 @@ def test_whole_log(spark, data_dir, scale):
         pytest.skip(f"no {scale} tables")
     db = ClinicTables.load(spark, root)
     same_as_one_by_one(db)
-    want = {p["post_id"]: violations(p) for p in plain(db.form_log) if not p["action"].startswith("delete_")}
-    assert {r.post_id: r.violations for r in forms.validate_form_posts(db).collect()} == want
+    want = {p["post_id"]: (p["action"], violations(p)) for p in plain(db.form_log) if not p["action"].startswith("delete_")}
+    found = forms.validate_form_posts(db)
+    assert found.columns == ["post_id", "action", "violations"]
+    assert {r.post_id: (r.action, r.violations) for r in found.collect()} == want
 
 
 def test_values_freed_and_taken_again(spark):

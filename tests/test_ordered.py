@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clinicspark.operators import booking, consultation, folds, payments
+from tests import sequential
 from tests.builders import day, frame, tables, ts
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -87,6 +89,76 @@ def test_settle_golden(spark):
     assert status == {1: "已支付", 2: "待支付", 3: "已支付"}
 
 
+def _patients_with_charges(spark, balances, amounts, asked):
+    """Patients 1, 2, ... with one visit each; charge i belongs to patient i % patients + 1; requests name charges."""
+    n = len(balances)
+    return tables(
+        spark, sys_user=[{"id": p, "username": f"u{p}", "password_hash": "x", "role": "patient", "patient_id": p}
+                         for p in range(1, n + 1)],
+        patient=[{"patient_id": p, "insurance_balance": b} for p, b in enumerate(balances, 1)],
+        registration=[{"registration_id": p, "patient_id": p, "schedule_id": 9, "visit_status": "已就诊"}
+                      for p in range(1, n + 1)],
+        payment=[{"payment_id": i, "registration_id": i % n + 1, "fee_type": "药品费", "insurance_amount": a,
+                  "self_pay_amount": 1.0, "pay_method": "待支付", "pay_time": T0,
+                  "pay_status": "已支付" if i % 17 == 5 else "待支付"} for i, a in enumerate(amounts)],
+        request_log=[_req(k, user_id=i % n + 1, action="pay", payment_id=i) for k, i in enumerate(asked)])
+
+
+def _settled_one_by_one(db):
+    def by(table, key):
+        return {r[key]: r for r in table.collect()}
+    return sequential.settle(by(db.sys_user, "id"), by(db.patient, "patient_id"), by(db.registration, "registration_id"),
+                             by(db.payment, "payment_id"), db.requests("pay").toPandas())
+
+
+def test_charges_that_use_up_a_balance_exactly(spark):
+    db = _patients_with_charges(spark, [0.6], [0.1, 0.2, 0.3, 0.000001], [0, 1, 2, 3])
+    applied = payments.settle_payments(db)
+    got = {r.request_id: (r.outcome, r.balance_after) for r in applied.outcomes.collect()}
+    assert got == {0: ("ACCEPTED", 0.5), 1: ("ACCEPTED", 0.3), 2: ("ACCEPTED", 0.0), 3: ("LOW_BALANCE", 0.0)}
+    assert applied.tables["patient"].first().insurance_balance == 0.0
+
+
+def test_one_patient_over_many_tasks(spark):
+    """Patient 1 posts most requests, charges are asked for again, and patient 3 has charges below zero."""
+    rng = random.Random(4)
+    amounts = [round(rng.choice([3, 40, 200]) * rng.random(), 2) for _ in range(900)]
+    amounts[2::60] = [-5.25] * 15
+    asked = [rng.randrange(0, 900, 3) if rng.random() < 0.8 else rng.randrange(900) for _ in range(1500)]
+    db = _patients_with_charges(spark, [400.0, -1.5, 30.0], amounts, asked)
+    got = {r.request_id: (r.outcome, sequential.units(r.balance_after))
+           for r in payments.settle_payments(db, ranges=9).outcomes.collect()}
+    want = _settled_one_by_one(db)
+    assert got == want
+    assert {o for o, _ in want.values()} == {"ACCEPTED", "ALREADY_PAID", "LOW_BALANCE"}
+
+
+def test_what_a_stretch_takes():
+    """What a stretch takes equals a loop for every amount it can meet."""
+    rng = random.Random(1)
+    asked = [rng.randint(0, 90) for _ in range(200)]
+    taken = folds.Taken(-3, 400)
+    for q in asked:
+        taken.request(q)
+    for meets in range(-3, 401):
+        left = meets
+        for q in asked:
+            left -= q if left >= q else 0
+        at = taken.starts.searchsorted(meets, "right") - 1
+        assert meets - taken.takes[at] == left
+
+
+def test_a_session_without_a_date_can_be_cancelled(spark):
+    db = tables(spark, sys_user=[{"id": 1, "username": "u", "password_hash": "x", "role": "patient", "patient_id": 1}],
+                patient=[{"patient_id": 1, "insurance_balance": 1.0}], schedule=[{"schedule_id": 9, "remain_slots": 0}],
+                registration=[{"registration_id": r, "patient_id": 1, "schedule_id": s, "visit_status": "待就诊"}
+                              for r, s in ((1, 9), (2, 8))], payment=[],
+                request_log=[_req(r, user_id=1, action="cancel", registration_id=r) for r in (1, 2)])
+    applied = payments.cancel_registrations(db)
+    assert {r.request_id: r.outcome for r in applied.outcomes.collect()} == {1: "ACCEPTED", 2: "BAD_DATA"}
+    assert applied.tables["schedule"].first().remain_slots == 1
+
+
 def _sequential(lines, caps):
     left = dict(caps)
     out = {}
@@ -102,18 +174,20 @@ def _sequential(lines, caps):
     return out
 
 
+@pytest.mark.parametrize("breakpoints", [2, folds.MOST_BREAKPOINTS])
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-2, 9)), min_size=1, max_size=60),
        st.lists(st.integers(-1, 25), min_size=3, max_size=3))
-def test_greedy_consume_equals_sequential_loop(spark, draws, caps):
-    # lines spread over many minutes so tails span several chunks of 120 seconds
+def test_greedy_consume_equals_sequential_loop(spark, breakpoints, draws, caps):
+    # with two breakpoints a function is handed on again and again
+    # few lines in seven ranges, so that most keys reach over several of them
     lines = [(k, i, q) for i, (k, q) in enumerate(draws)]
     cap = {k: c for k, c in enumerate(caps)}
     df = spark.createDataFrame(
         [(k, i, T0 + dt.timedelta(seconds=37 * i), q) for k, i, q in lines],
         "key long, request_id long, request_time timestamp_ntz, qty int")
     capacity = spark.createDataFrame(list(cap.items()), "key long, cap int")
-    got = folds.greedy_consume(df, capacity, "key", ["request_time", "request_id"], "qty", "cap", chunk_seconds=120)
+    got = folds.greedy_consume(df, capacity, "key", ["request_time", "request_id"], "qty", "cap", 7, breakpoints)
     result = {r.request_id: (r.outcome, r.after) for r in got.collect()}
     assert result == _sequential(lines, cap)
 

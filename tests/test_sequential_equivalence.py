@@ -40,7 +40,7 @@ def test_settlements(spark, data_dir, scale):
     want = sequential.settle(_by(db.sys_user, "id"), _by(db.patient, "patient_id"),
                              _by(db.registration, "registration_id"), _by(db.payment, "payment_id"),
                              db.requests("pay").toPandas())
-    got = {r.request_id: (r.outcome, None if r.balance_after is None else round(r.balance_after, 6))
+    got = {r.request_id: (r.outcome, sequential.units(r.balance_after))
            for r in payments.settle_payments(db).outcomes.collect()}
     assert got == want
 
