@@ -8,6 +8,8 @@ are set aside before the stock fold and use nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,16 +136,23 @@ def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
     return c.withColumn("outcome", outcome)
 
 
-def save_consultations(db: ClinicTables) -> Applied:
-    """Apply the logged consultation saves in (request_time, request_id) order.
+@dataclass
+class Saves:
+    """Decided consultation saves.
 
-    A SAVED save upserts the medical record (visit_time = request_time),
-    replaces the visit's lines with its kept lines, uses stock for later
-    saves, appends PENDING drug and examination charges with a positive cost,
-    and marks the visit visited. Saving a visit again replaces its lines but
-    neither returns stock nor voids earlier charges, as in the clinic's
-    system. A rejected save changes nothing.
+    ``outcomes`` has a row for every request, with what it bills. ``saved`` holds the requests that succeeded,
+    ``medications`` and ``checks`` their kept lines, and ``stock`` every medication line's outcome.
     """
+
+    outcomes: DataFrame
+    saved: DataFrame
+    medications: DataFrame
+    checks: DataFrame
+    stock: DataFrame
+
+
+def decide_saves(db: ClinicTables) -> Saves:
+    """Outcome, lines and charges of the logged saves in (request_time, request_id) order."""
     saves = db.requests("save")
     classified = cut_lineage(_classify_saves(db, saves))
     ok = classified.filter(F.col("outcome") == "SAVED").select(
@@ -184,50 +193,65 @@ def save_consultations(db: ClinicTables) -> Applied:
         amount("_ccost", F.col("_ccost") - F.col("_cins")).alias("check_self_pay"),
         "request_time",
     ))
-    tables = _save_tables(db, ok, kept_meds, checks, out, decided)
-    return Applied(out.drop("request_time"), tables)
+    return Saves(out, ok, kept_meds, checks, decided)
 
 
-def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks: DataFrame, out: DataFrame,
-                 decided: DataFrame) -> dict[str, DataFrame]:
-    """New versions of the tables a batch of saves changes."""
-    last = Window.partitionBy("registration_id").orderBy(F.col("request_time").desc(), F.col("request_id").desc())
-    final = (ok.withColumn("_n", F.row_number().over(last)).filter("_n = 1")
-             .select("registration_id", "request_id", "request_time", "record"))
-    touched = final.select("registration_id")
+def save_consultations(db: ClinicTables) -> Applied:
+    """Apply the logged consultation saves in (request_time, request_id) order.
 
-    record = final.select("registration_id", F.col("request_time").alias("visit_time"),
-                          *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS])
-    medical_record = db.medical_record.join(touched, "registration_id", "left_anti").unionByName(record)
-
-    new_meds = kept_meds.join(final.select("request_id"), "request_id", "left_semi")
-    new_meds = with_new_keys(new_meds, db.medication_detail, "detail_id",
-                             [F.col(c) for c in ORDER]).select(
-        "detail_id", "registration_id", "drug_id", F.col("quantity").cast("int"))
-    medication_detail = (db.medication_detail.join(touched, "registration_id", "left_anti")
-                         .unionByName(new_meds))
-
-    new_checks = checks.join(final.select("request_id"), "request_id", "left_semi")
-    new_checks = with_new_keys(new_checks, db.check_detail, "check_id", [F.col(c) for c in ORDER]).select(
-        "check_id", "registration_id", "item_id", "result", F.col("quantity").cast("int"))
-    check_detail = db.check_detail.join(touched, "registration_id", "left_anti").unionByName(new_checks)
-
-    bills = out.filter(F.col("outcome") == "SAVED")
-    drug_pay = bills.filter(F.col("drug_insurance").isNotNull()).select(
-        "request_id", "request_time", F.lit(0).alias("_k"), "registration_id",
-        F.lit(codes.FEE_DRUG).alias("fee_type"), F.col("drug_insurance").alias("insurance_amount"),
-        F.col("drug_self_pay").alias("self_pay_amount"))
-    check_pay = bills.filter(F.col("check_insurance").isNotNull()).select(
-        "request_id", "request_time", F.lit(1).alias("_k"), "registration_id",
-        F.lit(codes.FEE_CHECK).alias("fee_type"), F.col("check_insurance").alias("insurance_amount"),
-        F.col("check_self_pay").alias("self_pay_amount"))
-    pays = with_new_keys(drug_pay.unionByName(check_pay), db.payment, "payment_id",
-                         [F.col("request_time"), F.col("request_id"), F.col("_k")]).select(
+    A SAVED save upserts the medical record (visit_time = request_time),
+    replaces the visit's lines with its kept lines, uses stock for later
+    saves, appends PENDING drug and examination charges with a positive cost,
+    and marks the visit visited. Saving a visit again replaces its lines but
+    neither returns stock nor voids earlier charges, as in the clinic's
+    system. A rejected save changes nothing.
+    """
+    saves = decide_saves(db)
+    return Applied(saves.outcomes.drop("request_time"), save_tables(db, saves))
+
+
+def medical_records(saved: DataFrame) -> DataFrame:
+    """The medical record that each save writes."""
+    return saved.select("registration_id", F.col("request_time").alias("visit_time"),
+                        *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS])
+
+
+def new_lines(db: ClinicTables, saves: Saves, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prescription and examination lines of the ``kept`` saves (request_id), with new keys and their request_id."""
+    order = [F.col(c) for c in ORDER]
+    meds = with_new_keys(saves.medications.join(kept.select("request_id"), "request_id", "left_semi"),
+                         db.medication_detail, "detail_id", order)
+    checks = with_new_keys(saves.checks.join(kept.select("request_id"), "request_id", "left_semi"),
+                           db.check_detail, "check_id", order)
+    return (meds.select("detail_id", "registration_id", "drug_id", F.col("quantity").cast("int"), "request_id"),
+            checks.select("check_id", "registration_id", "item_id", "result", F.col("quantity").cast("int"), "request_id"))
+
+
+def new_bills(outcomes: DataFrame, payment: DataFrame) -> DataFrame:
+    """The pending drug and examination charges that saves add, with keys above those of ``payment``."""
+    def charge(kind: int, fee: str, name: str) -> DataFrame:
+        return outcomes.where((F.col("outcome") == "SAVED") & F.col(f"{name}_insurance").isNotNull()).select(
+            "request_id", "request_time", F.lit(kind).alias("_k"), "registration_id", F.lit(fee).alias("fee_type"),
+            F.col(f"{name}_insurance").alias("insurance_amount"), F.col(f"{name}_self_pay").alias("self_pay_amount"))
+
+    bills = charge(0, codes.FEE_DRUG, "drug").unionByName(charge(1, codes.FEE_CHECK, "check"))
+    return with_new_keys(bills, payment, "payment_id", [F.col("request_time"), F.col("request_id"), F.col("_k")]).select(
         "payment_id", "registration_id", "fee_type", "insurance_amount", "self_pay_amount",
         F.lit(codes.METHOD_PENDING).alias("pay_method"), F.col("request_time").alias("pay_time"),
         F.lit(codes.PENDING).alias("pay_status"))
-    payment = db.payment.unionByName(pays)
 
+
+def save_tables(db: ClinicTables, saves: Saves) -> dict[str, DataFrame]:
+    """New versions of the tables a batch of saves changes."""
+    last = Window.partitionBy("registration_id").orderBy(F.col("request_time").desc(), F.col("request_id").desc())
+    final = saves.saved.withColumn("_n", F.row_number().over(last)).filter("_n = 1")
+    touched = final.select("registration_id")
+    medical_record = db.medical_record.join(touched, "registration_id", "left_anti").unionByName(medical_records(final))
+    meds, checks = new_lines(db, saves, final)
+    medication_detail = db.medication_detail.join(touched, "registration_id", "left_anti").unionByName(
+        meds.drop("request_id"))
+    check_detail = db.check_detail.join(touched, "registration_id", "left_anti").unionByName(checks.drop("request_id"))
+    payment = db.payment.unionByName(new_bills(saves.outcomes, db.payment))
     visited = touched.withColumn("_visited", F.lit(True))
     registration = db.registration.join(visited, "registration_id", "left").withColumn(
         "visit_status", F.when(F.col("_visited"), F.lit(codes.VISITED)).otherwise(F.col("visit_status"))
@@ -235,5 +259,5 @@ def _save_tables(db: ClinicTables, ok: DataFrame, kept_meds: DataFrame, checks:
     return {
         "medical_record": medical_record, "medication_detail": medication_detail,
         "check_detail": check_detail, "payment": payment, "registration": registration,
-        "drug": _stock_after(db.drug, decided),
+        "drug": _stock_after(db.drug, saves.stock),
     }

@@ -17,6 +17,8 @@ Money is compared in whole millionths, so sums don't depend on the order in whic
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -126,7 +128,7 @@ def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: Data
     at = F.struct(*ORDER)
     asked = booking.booking_context(db, db.requests("book")).join(live, ["patient_id", "schedule_id"], "left").select(
         *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", "_static", units("insurance_balance").alias("_b0"),
-        F.coalesce("remain_slots", F.lit(0)).cast("long").alias("_slots"), F.coalesce(
+        F.col("remain_slots").cast("long").alias("_slots"), F.coalesce(
             F.col("_always") | (at < F.col("_until")), F.lit(False)).alias("_held"),
         F.coalesce(at > F.col("_from"), F.lit(False)).alias("_revived"), F.lit(True).alias("_asked"))
     moves = changes.select(*ORDER, "patient_id", "change")
@@ -137,7 +139,7 @@ def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: Data
                                    F.coalesce("_back", F.lit(0)), "_returned").where("_asked").drop("_back")
     price = F.round(F.col("reg_fee") * codes.REGISTRATION_RATE * UNITS).cast("long")
     ready = cut_lineage(counted.withColumns({
-        "_slots": F.col("_slots") + F.col("_returned"), "_live": F.col("_held") | F.col("_revived"),
+        "_slots": F.coalesce(F.col("_slots") + F.col("_returned"), F.lit(0)), "_live": F.col("_held") | F.col("_revived"),
         "_afford": F.coalesce(F.col("_b0") + F.col("_gained") >= price, F.lit(False))}))
 
     stretch = ["schedule_id", "_returned"]
@@ -158,17 +160,25 @@ def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: Data
         *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", outcome.alias("outcome")))
 
 
-def apply_mixed_requests(db: ClinicTables) -> Applied:
-    """Outcome of every booking, save, payment and cancellation, and all tables they change.
+@dataclass
+class Decided:
+    """A decided mixed log: its saves, and the payments, cancellations and bookings that were accepted.
 
-    Outcomes are those of the single kinds (see ``book_appointments``, ``save_consultations``, ``settle_payments`` and
-    ``cancel_registrations``), with one row per request: action, request_id, outcome. A visit saved after its
-    cancellation counts as visited again. New rows get keys above the stored ones.
+    ``paid`` has the patient and ``change`` of the balance in millionths, ``cancelled`` the refund likewise and the
+    charge it deletes (``_pay_id``). ``bookings`` has all booking requests. ``outcomes`` is one row per request.
     """
-    saves = consultation.save_consultations(db)
-    saved = cut_lineage(db.requests("save").select(*ORDER).join(
-        saves.outcomes.where("outcome = 'SAVED'").select("request_id", "registration_id"), "request_id")
-        .groupBy("registration_id").agg(F.min(F.struct(*ORDER)).alias("visited_at")))
+
+    outcomes: DataFrame
+    saves: consultation.Saves
+    paid: DataFrame
+    cancelled: DataFrame
+    bookings: DataFrame
+
+
+def decide_mixed_requests(db: ClinicTables) -> Decided:
+    """Outcome of every booking, save, payment and cancellation, without building tables."""
+    saves = consultation.decide_saves(db)
+    saved = cut_lineage(saves.saved.groupBy("registration_id").agg(F.min(F.struct(*ORDER)).alias("visited_at")))
     asked = payments.decide_cancellations(db, db.requests("cancel"), saved)
     cancelled = asked.where("outcome = 'ACCEPTED'")
     settled = _settle(db, cancelled)
@@ -185,19 +195,30 @@ def apply_mixed_requests(db: ClinicTables) -> Applied:
     booked = _book(db, _live_visits(db, saved, cancelled), changes, cancelled)
 
     kinds = {"book": booked, "save": saves.outcomes, "pay": settled.where("outcome is not null"), "cancel": asked}
-    outcomes = None
-    for action, decided in kinds.items():
-        rows = decided.select(F.lit(action).alias("action"), "request_id", "outcome")
-        outcomes = rows if outcomes is None else outcomes.unionByName(rows)
-
-    after = db.replace(**saves.tables)
-    after = after.replace(**payments.settlement_tables(after, paid))
-    refunds = refunded.withColumn("refund", F.coalesce(F.col("change") / UNITS, F.lit(0.0)))
+    outcomes = reduce(DataFrame.unionByName, [
+        decided.select(F.lit(action).alias("action"), "request_id", "outcome") for action, decided in kinds.items()])
+    return Decided(outcomes, saves, paid, refunded, booked)
+
+
+def apply_mixed_requests(db: ClinicTables) -> Applied:
+    """Outcome of every booking, save, payment and cancellation, and all tables they change.
+
+    Outcomes are those of the single kinds (see ``book_appointments``, ``save_consultations``, ``settle_payments`` and
+    ``cancel_registrations``), with one row per request: action, request_id, outcome. A visit saved after its
+    cancellation counts as visited again. A session whose remaining slots are unknown takes no booking and keeps them
+    unknown. New rows get keys above the stored ones.
+    """
+    decided = decide_mixed_requests(db)
+    changed = consultation.save_tables(db, decided.saves)
+    after = db.replace(**changed)
+    after = after.replace(**payments.settlement_tables(after, decided.paid))
+    refunds = decided.cancelled.withColumn("refund", F.coalesce(F.col("change") / UNITS, F.lit(0.0)))
     after = after.replace(**payments.cancellation_tables(after, refunds))
-    again = refunds.join(saved, "registration_id", "left_semi").select("registration_id", F.lit(True).alias("_again"))
+    again = refunds.join(decided.saves.saved, "registration_id", "left_semi").select(
+        "registration_id", F.lit(True).alias("_again"))
     visits = after.registration.join(again, "registration_id", "left").withColumn(
         "visit_status", F.when(F.col("_again"), F.lit(codes.VISITED)).otherwise(F.col("visit_status"))).drop("_again")
     after = after.replace(registration=visits)
-    after = after.replace(**booking.booking_tables(after, booked))
-    changed = {*saves.tables, "patient", "payment", "registration", "schedule"}
-    return Applied(outcomes, {name: after.table(name) for name in sorted(changed)})
+    after = after.replace(**booking.booking_tables(after, decided.bookings))
+    names = sorted({*changed, "patient", "payment", "registration", "schedule"})
+    return Applied(decided.outcomes, {name: after.table(name) for name in names})

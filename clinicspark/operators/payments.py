@@ -148,7 +148,7 @@ def cancel_registrations(db: ClinicTables, req: DataFrame | None = None) -> Appl
     unknown account), FORBIDDEN (a patient account cancelling another
     patient's visit), NOT_WAITING, BAD_DATA (no session), PAST_DATE (session before
     the request's date; one without a date never is), ACCEPTED: the visit is cancelled, the slot
-    returned (no cap), and its lowest PAID registration charge deleted with
+    returned (no cap; unknown slots stay unknown), and its lowest PAID registration charge deleted with
     the insured part refunded to an existing patient.
     """
     return _cancel_effects(db, decide_cancellations(db, db.requests("cancel") if req is None else req))
@@ -216,8 +216,7 @@ def cancellation_tables(db: ClinicTables, acc: DataFrame) -> dict[str, DataFrame
     ).drop("_cancel")
     back = acc.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("_back"))
     schedule = db.schedule.join(back, "schedule_id", "left").withColumn(
-        "remain_slots", F.when(F.col("_back").isNull(), F.col("remain_slots")).otherwise(
-            F.coalesce("remain_slots", F.lit(0)) + F.col("_back")).cast("int")).drop("_back")
+        "remain_slots", (F.col("remain_slots") + F.coalesce("_back", F.lit(0))).cast("int")).drop("_back")
     gone = acc.filter(F.col("_pay_id").isNotNull()).select(F.col("_pay_id").alias("payment_id"))
     payment = db.payment.join(gone, "payment_id", "left_anti")
     credit = (acc.filter(F.col("_reg_patient").isNotNull()).groupBy("_reg_patient")

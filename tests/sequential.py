@@ -136,7 +136,7 @@ def dispense(stock, lines):
 
 def mixed(users, pats, sch, regs, pays, requests, saved):
     """Bookings, payments and cancellations in one order with the saves ``saved`` (request ids that succeeded)."""
-    remain = {k: (0 if v.remain_slots is None else v.remain_slots) for k, v in sch.items()}
+    remain = {k: v.remain_slots for k, v in sch.items()}
     status = {k: v.visit_status for k, v in regs.items()}
     visits = {}
     for k, v in regs.items():
@@ -157,7 +157,7 @@ def mixed(users, pats, sch, regs, pays, requests, saved):
             return "NO_PATIENT"
         if sch[sid].reg_fee is None or balance[pid] is None:
             return "BAD_DATA"
-        if remain[sid] <= 0:
+        if remain[sid] is None or remain[sid] <= 0:
             return "FULL"
         if (pid, sid) in booked or any(status[k] not in (None, LIVE_CANCELLED) for k in visits.get((pid, sid), ())):
             return "DUPLICATE"
@@ -199,7 +199,8 @@ def mixed(users, pats, sch, regs, pays, requests, saved):
         if session.date is not None and session.date < r.request_time.date():
             return "PAST_DATE"
         status[rid] = LIVE_CANCELLED
-        remain[visit.schedule_id] += 1
+        if remain[visit.schedule_id] is not None:
+            remain[visit.schedule_id] += 1
         fees = [k for k in by_visit.get(rid, ()) if k in charges and charges[k][1] == "挂号费" and charges[k][3]]
         if fees:
             fee = charges.pop(min(fees))[2]

@@ -31,7 +31,7 @@ def _compare(db):
     assert len(rows) == len(log)
     assert got == want
     after = applied.tables
-    assert {r.schedule_id: r.remain_slots or 0 for r in after["schedule"].collect()} == remain
+    assert {r.schedule_id: r.remain_slots for r in after["schedule"].collect()} == remain
     visits = _by(after["registration"], "registration_id")
     assert {k: visits[k].visit_status for k in status} == status
     assert len(visits) == len(status) + sum(r.action == "book" and r.outcome == "ACCEPTED" for r in rows)
