@@ -7,6 +7,8 @@ LIKE filters into the Parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from clinicspark import codes
 from clinicspark.functions.labels import check_category, check_code, drug_code, patient_code, percent
 from clinicspark.functions.text import contains_pattern, is_blank, strip_param
 from clinicspark.operators.ordering import bucketed_rank, first_char_bucket
-from clinicspark.sources.tables import ClinicTables
+from clinicspark.sources.tables import KEYS, ClinicTables
 
 
 def _id_or_name(id_col: str, name_col: str, term: str) -> Column:
@@ -79,6 +81,56 @@ def search_check_items(db: ClinicTables, by: str = "name", query: str | None = N
     return hits.select("item_id", "name", "department", "price", "insurance_rate")
 
 
+# the tables that staff search by name or id, and those whose names match in any case
+SEARCHED = ("doctor", "patient", "drug", "check_item")
+ANY_CASE = ("drug", "check_item")
+GRAM = 3
+
+
+def _runs(text: Column, size: int) -> Column:
+    """All runs of ``size`` characters."""
+    starts = F.sequence(F.lit(1), F.length(text) - (size - 1))
+    return F.when(F.length(text) < size, F.array().cast("array<string>")).otherwise(
+        F.transform(starts, lambda at: F.substring(text, at, F.lit(size))))
+
+
+def _term_grams(term: Column) -> Column:
+    """Runs of characters that every name matching ``term`` holds; '' if the term is wildcards alone."""
+    parts = F.filter(F.split(term, "[%_]"), lambda p: p != "")
+    found = F.flatten(F.transform(parts, lambda p: F.when(F.length(p) < GRAM, F.array(p)).otherwise(_runs(p, GRAM))))
+    return F.when(F.size(parts) == 0, F.array(F.lit(""))).otherwise(F.array_distinct(found))
+
+
+def answer_searches(db: ClinicTables, searches: DataFrame) -> DataFrame:
+    """``searches`` (kind, by, term) with the ``row_key`` of every row that each finds.
+
+    ``kind`` is the table searched. With ``by`` = 'id' the term is a key in digits. With 'name' it is a fragment of the
+    name, in which '%' stands for any text and '_' for any character; drugs and examinations match in any case. Terms
+    are taken as they are, equal searches answered once, and empty ones not at all.
+
+    Instead of comparing every term with every name, each term is looked up under one run of its characters, the one
+    that the fewest names hold, and only the names found there are matched.
+    """
+    asked = searches.select("kind", "by", "term").where("term <> ''").distinct()
+    names = reduce(DataFrame.unionByName, [
+        db.table(kind).select(F.lit(kind).alias("kind"), F.col(KEYS[kind]).alias("row_key"),
+                              (F.lower("name") if kind in ANY_CASE else F.col("name")).alias("name")) for kind in SEARCHED])
+    by_id = asked.where(F.col("by") == "id").withColumn("row_key", F.expr("try_cast(term AS bigint)")).join(
+        names.select("kind", "row_key"), ["kind", "row_key"])
+
+    held = F.array_distinct(F.concat(F.array(F.lit("")), *[_runs(F.col("name"), n) for n in range(1, GRAM + 1)]))
+    index = names.where(F.col("name").isNotNull()).withColumn("gram", F.explode(held))
+    sizes = index.groupBy("kind", "gram").agg(F.count(F.lit(1)).alias("n"))
+    wanted = F.when(F.col("kind").isin(*ANY_CASE), F.lower("term")).otherwise(F.col("term"))
+    terms = asked.where(F.col("by") == "name").withColumn("wanted", wanted)
+    rarest = terms.withColumn("gram", F.explode(_term_grams(F.col("wanted")))).join(sizes, ["kind", "gram"], "left").groupBy(
+        "kind", "by", "term", "wanted").agg(F.min_by("gram", F.coalesce("n", F.lit(0))).alias("gram"))
+    pattern = F.concat(F.lit("%"), F.replace("wanted", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    matches = F.when(F.col("wanted").rlike("[%_]"), F.like("name", pattern)).otherwise(F.contains("name", "wanted"))
+    by_name = rarest.join(index, ["kind", "gram"]).where(matches)
+    return by_name.select("kind", "by", "term", "row_key").unionByName(by_id.select("kind", "by", "term", "row_key"))
+
+
 def search_hits_json(hits: DataFrame, key: str) -> DataFrame:
     """One JSON object per search hit, holding every column of the hit."""
     return hits.select(key, F.to_json(F.struct(*hits.columns), {"ignoreNullFields": "false"}).alias("json"))

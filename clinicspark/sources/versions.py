@@ -5,7 +5,7 @@ Readers see whole tables as they stand after any day. A folder holds
 
 * ``commits``: one small file for each commit, naming a full copy and the changed rows on top of it;
 * ``full-...``: complete tables as they stood after some day;
-* ``changes-...``: changed rows of each table, in a folder for each day.
+* ``changes-...``: changed rows of each table, sorted by day.
 
 A commit is written last, as a single file, so a run that dies leaves folders that nobody reads, and readers see all
 tables of a run or none. Old folders stay, so a reader keeps the version it started with. One run writes at a time.
@@ -46,10 +46,10 @@ class VersionedTables:
         self.spark, self.path = spark, path.rstrip("/")
 
     @classmethod
-    def create(cls, db: ClinicTables, path: str) -> "VersionedTables":
-        """Start a new folder from the stored tables of ``db``."""
-        held = cls(db.spark, path)
-        held._seal(Commit(0, held._write_full(db), None, None, ()))
+    def create(cls, spark: SparkSession, root: str, path: str) -> "VersionedTables":
+        """Start a new folder from the tables stored at ``root``, which is read there until changes are folded."""
+        held = cls(spark, path)
+        held._seal(Commit(0, root, None, None, ()))
         return held
 
     def commits(self) -> list[Commit]:
@@ -68,8 +68,9 @@ class VersionedTables:
         for name, rows in changes.items():
             new = rows.where(F.col("changed_on") > F.lit(last.last_day)) if last.last_day else rows
             written.append(table_path(folder, name))
-            # rows of a day lie together, and a busy day is shared by several tasks
-            new.repartitionByRange("changed_on", KEYS[name]).write.partitionBy("changed_on").parquet(f"{self.path}/{written[-1]}")
+            # in order of days, so that readers of some days pass over the other rows; a busy day is shared by tasks
+            new.repartitionByRange("changed_on", KEYS[name]).sortWithinPartitions("changed_on").write.parquet(
+                f"{self.path}/{written[-1]}")
             days.append(self._changed(name, written).agg(F.max("changed_on")).first()[0])
         if not any(days):
             return last
@@ -79,7 +80,7 @@ class VersionedTables:
     def read(self, day: date | None = None) -> ClinicTables:
         """Every table as it stands after ``day``, or after all changes."""
         commit = [c for c in self.commits() if day is None or c.base_day is None or c.base_day <= day][-1]
-        return ClinicTables(self.spark, f"{self.path}/{commit.base}", {
+        return ClinicTables(self.spark, commit.base, {
             name: self._after(name, commit, day) for name in KEYS})
 
     def fold(self, day: date) -> Commit:
@@ -94,16 +95,16 @@ class VersionedTables:
         for name in sorted(KEYS):
             count = {c: F.count(F.when(F.col("change") == c, 1)).alias(c) for c in ("inserted", "updated", "deleted")}
             days = self._changed(name, last.changes).groupBy("changed_on").agg(*count.values())
-            stored = load_table(self.spark, f"{self.path}/{first.base}", name).count()
+            stored = load_table(self.spark, first.base, name).count()
             rows = days.select(F.col("changed_on").alias("date"), F.lit(name).alias("table_name"), *count, F.lit(stored).alias("stored"))
             found = rows if found is None else found.unionByName(rows)
         grown = F.sum(F.col("inserted") - F.col("deleted")).over(Window.partitionBy("table_name").orderBy("date"))
         return found.select("date", "table_name", "inserted", "updated", "deleted", (F.col("stored") + grown).alias("rows_after"))
 
     def _write_full(self, db: ClinicTables) -> str:
-        folder = f"full-{uuid.uuid4().hex}"
+        folder = f"{self.path}/full-{uuid.uuid4().hex}"
         for name in KEYS:
-            db.table(name).write.parquet(table_path(f"{self.path}/{folder}", name))
+            db.table(name).write.parquet(table_path(folder, name))
         return folder
 
     def _seal(self, commit: Commit) -> Commit:
@@ -126,6 +127,6 @@ class VersionedTables:
         if day:
             changed = changed.where(F.col("changed_on") <= F.lit(day))
         last = changed.groupBy(key).agg(F.max_by(F.struct("change", *[c for c in columns if c != key]), "changed_on").alias("v"))
-        base = load_table(self.spark, f"{self.path}/{commit.base}", name)
+        base = load_table(self.spark, commit.base, name)
         return base.join(last.select(key), key, "left_anti").unionByName(
             last.where("v.change <> 'deleted'").select(key, *[F.col(f"v.{c}").alias(c) for c in columns if c != key]))
