@@ -8,12 +8,14 @@ every constraint violation becomes a report row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicspark import codes
 from clinicspark.functions.text import is_blank
+from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import KEYS, REFERENCES, REQUIRED, STORED_TABLES, ClinicTables
 
 
@@ -153,37 +155,44 @@ def validate_schedule_rows(db: ClinicTables) -> DataFrame:
         F.col("schedule_id").alias("row_key"), "violations")
 
 
+def _claims(db: ClinicTables, table: str) -> DataFrame:
+    """What each row of a table claims, from one scan: the values it owns, those it refers to, and what it lacks.
+
+    ``owner`` names the table whose key the ``value`` is (or "username"); ``row`` is the claiming row's own key.
+    """
+    key = F.col(KEYS[table]).cast("string")
+
+    def claim(kind: str, column: str, owner: str | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(owner).cast("string").alias("owner"),
+                        F.col(column).cast("string").alias("value"), F.lit(column).alias("column_name"), key.alias("row"))
+
+    found = [F.when(key.isNotNull(), claim("OWNS", KEYS[table], table)).otherwise(claim("NULL_KEY", KEYS[table]))]
+    found += [F.when(F.col(c).isNull(), claim("NULL_REQUIRED", c)) for c in REQUIRED.get(table, ())]
+    found += [F.when(F.col(c).isNotNull(), claim("REFERS", c, parent)) for child, c, parent, _ in REFERENCES if child == table]
+    if table == "sys_user":
+        found.append(F.when(F.col("username").isNotNull(), claim("OWNS", "username", "username")))
+    held = F.filter(F.array(*found), lambda c: c.isNotNull())
+    return db.table(table).select(F.lit(table).alias("table_name"), F.explode(held).alias("c")).select("table_name", "c.*")
+
+
 def check_constraints(db: ClinicTables) -> DataFrame:
     """Every broken key, uniqueness, required-column and reference constraint.
 
-    One row per distinct (table_name, rule, column_name, value). Each check is
-    an aggregation or anti join over one table, so they all run in parallel
-    and nothing is compared pairwise.
+    One row per distinct (table_name, rule, column_name, value). Each table is read once for all its constraints. One
+    grouping then counts who owns each value, whoever refers to it, and only the values owned twice or by nobody are
+    looked up again among the stored claims.
     """
-    parts: list[DataFrame] = []
-
-    def emit(df: DataFrame, table: str, rule: str, column: str, value: Column) -> None:
-        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                               F.lit(column).alias("column_name"), value.cast("string").alias("value")))
-
-    for t in STORED_TABLES:
-        key = KEYS[t]
-        df = db.table(t)
-        emit(df.filter(F.col(key).isNull()), t, "NULL_KEY", key, F.lit(None))
-        dup = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1")
-        emit(dup, t, "DUPLICATE_KEY", key, F.col(key))
-        for col in REQUIRED.get(t, ()):
-            emit(df.filter(F.col(col).isNull()), t, "NULL_REQUIRED", col, F.col(key))
-    users = db.sys_user.filter(F.col("username").isNotNull()).groupBy("username").count().filter("count > 1")
-    emit(users, "sys_user", "DUPLICATE_USERNAME", "username", F.col("username"))
-    for child, col, parent, pkey in REFERENCES:
-        c = db.table(child).filter(F.col(col).isNotNull())
-        p = db.table(parent).select(F.col(pkey).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        emit(c.join(p, col, "left_anti"), child, "DANGLING", col, F.col(KEYS[child]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    claims = cut_lineage(reduce(DataFrame.unionByName, [_claims(db, t) for t in STORED_TABLES]))
+    lacking = claims.where(F.col("kind").startswith("NULL")).select(
+        "table_name", F.col("kind").alias("rule"), "column_name", F.col("row").alias("value"))
+    owners = claims.where("owner is not null").groupBy("owner", "value").agg(
+        F.count(F.when(F.col("kind") == "OWNS", 1)).alias("owners")).where("owners <> 1")
+    twice = F.when(F.col("owner") == "username", "DUPLICATE_USERNAME").otherwise("DUPLICATE_KEY")
+    broken = claims.join(owners, ["owner", "value"]).where(
+        F.when(F.col("kind") == "OWNS", F.col("owners") > 1).otherwise(F.col("owners") == 0)).select(
+        "table_name", F.when(F.col("kind") == "OWNS", twice).otherwise("DANGLING").alias("rule"), "column_name",
+        F.when(F.col("kind") == "OWNS", F.col("value")).otherwise(F.col("row")).alias("value"))
+    return lacking.unionByName(broken).distinct()
 
 
 def duplicate_patients_by_id_card(db: ClinicTables) -> DataFrame:
