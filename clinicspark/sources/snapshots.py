@@ -56,9 +56,3 @@ def read_snapshot(spark: SparkSession, path: str) -> ClinicTables:
     """Open a sealed snapshot as a table bundle."""
     snapshot_tables(spark, path)
     return ClinicTables.load(spark, path)
-
-
-def write_json(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Write rows as JSON lines (UTF-8, non-ASCII text kept), sorted by ``key`` within files."""
-    out = df.sortWithinPartitions(key) if key else df
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
