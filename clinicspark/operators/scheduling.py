@@ -3,25 +3,25 @@
 Conflicts are found by grouping on the conflict key, never by pairing
 sessions, so a crowded date and slot costs one aggregation row per key. The
 only order-dependent step, inserting proposals one by one where each accepted
-proposal blocks later ones, is folded per (date, time_slot): every conflict
-key contains both, so different slots never interact.
+proposal blocks later ones, is done in rounds that decide all proposals without
+an earlier open rival at once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinicspark import codes
 from clinicspark.functions.labels import day_label
 from clinicspark.operators.applied import Applied
 from clinicspark.operators.ordering import with_new_keys
 from clinicspark.operators.quality import violations, with_active_doctor
+from clinicspark.session import cut_lineage
 from clinicspark.sources.tables import ClinicTables
 
 # the catalogue is cut into this many parts, so that pairing it with departments is spread over tasks
@@ -163,33 +163,26 @@ def _stored_conflicts(db: ClinicTables, props: DataFrame) -> DataFrame:
         .withColumn("_room_held", room_taken).drop("_room_doctors")
 
 
-_OUTCOME_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-])
-
-
-def _fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Insert one (date, time_slot)'s proposals in request order."""
-    pdf = pdf.sort_values("request_id", kind="stable")
-    doctors: set = set()
-    rooms: dict = {}
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.invalid:
-            out.append((row.request_id, "INVALID"))
-            continue
-        if row.doc_held or row.doctor_id in doctors:
-            out.append((row.request_id, "DOCTOR_CONFLICT"))
-            continue
-        holders = rooms.get(row.room_address, set())
-        if row.room_held or (holders - {row.doctor_id}):
-            out.append((row.request_id, "ROOM_CONFLICT"))
-            continue
-        out.append((row.request_id, "ACCEPTED"))
-        doctors.add(row.doctor_id)
-        rooms.setdefault(row.room_address, set()).add(row.doctor_id)
-    return pd.DataFrame(out, columns=["request_id", "outcome"])
+# what two proposals can both want: a doctor's time, and a room
+DOCTOR_SLOT = ("doctor_id", "date", "time_slot")
+ROOM_SLOT = ("room_address", "date", "time_slot")
+
+
+def _accept_in_rounds(free: DataFrame) -> DataFrame:
+    """The proposals among ``free`` that no earlier accepted one stands in the way of, by request_id.
+
+    In each round every proposal without an earlier open rival is accepted, and its rivals are out. That decides most
+    of them at once; only chains of rivals, each waiting for the one before, take more rounds.
+    """
+    open_rows, accepted = cut_lineage(free.select("request_id", "doctor_id", "room_address", "date", "time_slot")), []
+    while not open_rows.isEmpty():
+        first = [F.min("request_id").over(Window.partitionBy(*key)) == F.col("request_id") for key in (DOCTOR_SLOT, ROOM_SLOT)]
+        ready = open_rows.withColumn("_ready", first[0] & first[1])
+        out = [F.max("_ready").over(Window.partitionBy(*key)) for key in (DOCTOR_SLOT, ROOM_SLOT)]
+        judged = cut_lineage(ready.withColumn("_out", out[0] | out[1]))
+        accepted.append(judged.where("_ready").select("request_id"))
+        open_rows = judged.where("not _out").drop("_ready", "_out")
+    return reduce(DataFrame.unionByName, accepted, open_rows.select("request_id"))
 
 
 def append_sessions(db: ClinicTables, sessions: DataFrame) -> DataFrame:
@@ -210,8 +203,7 @@ def add_schedules(db: ClinicTables, req: DataFrame, mode: str = "row") -> Applie
     ``req``: request_id, doctor_id, date, time_slot, room_address, reg_fee,
     total_slots. First outcome that applies: INVALID (form rules, active
     doctor), DOCTOR_CONFLICT, ROOM_CONFLICT, else ACCEPTED. ``mode='row'``
-    also checks earlier accepted proposals, folding each (date, time_slot) in
-    request order. ``mode='statement'`` checks stored sessions only and, if
+    also checks earlier accepted proposals, in request order. ``mode='statement'`` checks stored sessions only and, if
     any valid proposal conflicts, rejects the others as BATCH_REJECTED.
     """
     checked = with_active_doctor(req, db.doctor)
@@ -227,10 +219,12 @@ def add_schedules(db: ClinicTables, req: DataFrame, mode: str = "row") -> Applie
             "outcome", F.coalesce(F.col("_base"),
                                   F.when(F.coalesce("_any", F.lit(False)), "BATCH_REJECTED").otherwise("ACCEPTED")))
         return _inserted(db, req, out.select("request_id", "outcome", "doctor_id", "date", "time_slot"))
-    cols = ["request_id", "doctor_id", "date", "time_slot", "room_address", "invalid",
-            F.col("_doc_held").alias("doc_held"), F.col("_room_held").alias("room_held")]
-    folded = marked.select(*cols).groupBy("date", "time_slot").applyInPandas(_fold_slot, _OUTCOME_SCHEMA)
-    return _inserted(db, req, folded.join(req.select("request_id", "doctor_id", "date", "time_slot"), "request_id"))
+    accepted = _accept_in_rounds(marked.where("not (invalid or _doc_held or _room_held)")).withColumn("_in", F.lit(True))
+    earlier = F.min(F.when(F.col("_in"), F.col("request_id"))).over(Window.partitionBy(*DOCTOR_SLOT)) < F.col("request_id")
+    outcome = (F.when(F.col("invalid"), "INVALID").when(F.col("_in"), "ACCEPTED")
+               .when(F.col("_doc_held") | F.coalesce(earlier, F.lit(False)), "DOCTOR_CONFLICT").otherwise("ROOM_CONFLICT"))
+    outcomes = marked.join(accepted, "request_id", "left").select("request_id", outcome.alias("outcome"), *DOCTOR_SLOT)
+    return _inserted(db, req, cut_lineage(outcomes))
 
 
 def edit_schedules(db: ClinicTables, req: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from clinicspark.operators import quality, scheduling
@@ -122,3 +124,32 @@ def test_constraint_report_finds_planted_breaks(spark):
         ("schedule", "DANGLING", "doctor_id", "1"), ("registration", "NULL_KEY", "registration_id", None),
         ("medication_detail", "DANGLING", "registration_id", "1"), ("medication_detail", "DANGLING", "drug_id", "1"),
     }
+
+
+def test_crowded_proposals_equal_a_loop(spark):
+    """Few doctors, rooms and days made up so that chains of proposals wait for each other."""
+    rng = random.Random(2)
+    stored = [{"schedule_id": i, "doctor_id": rng.randint(1, 6), "date": day("2026-03-09"), "time_slot": "上午",
+               "room_address": f"r{i}", "reg_fee": 5.0, "total_slots": 3} for i in range(3)]
+    asked = [(i, rng.randint(1, 7), day(f"2026-03-0{rng.randint(8, 9)}"), rng.choice(["上午", "下午"]), f"r{rng.randint(0, 7)}", 5.0,
+              rng.choice([3, 3, 3, 0])) for i in range(200)]
+    doctors = [{"doctor_id": i, "name": "n", "status": "在职"} for i in range(1, 7)]
+    held = {(s["doctor_id"], s["date"], s["time_slot"]) for s in stored}
+    rooms = {(s["room_address"], s["date"], s["time_slot"]): {s["doctor_id"]} for s in stored}
+    want = {}
+    for i, doctor, date, slot, room, _, slots in asked:
+        if doctor == 7 or not slots:
+            want[i] = "INVALID"
+        elif (doctor, date, slot) in held:
+            want[i] = "DOCTOR_CONFLICT"
+        elif rooms.get((room, date, slot), set()) - {doctor}:
+            want[i] = "ROOM_CONFLICT"
+        else:
+            want[i] = "ACCEPTED"
+            held.add((doctor, date, slot))
+            rooms.setdefault((room, date, slot), set()).add(doctor)
+    req = spark.createDataFrame(asked, "request_id long, doctor_id long, date date, time_slot string, room_address string, "
+                                       "reg_fee double, total_slots int").repartition(5)
+    applied = scheduling.add_schedules(tables(spark, doctor=doctors, schedule=stored), req)
+    assert {r.request_id: r.outcome for r in applied.outcomes.collect()} == want
+    assert applied.tables["schedule"].count() == 3 + list(want.values()).count("ACCEPTED")
