@@ -7,6 +7,10 @@ Here a micro-batch stands for one INSERT: ``foreachBatch`` bills it with the
 batch operator and writes the charges into a folder keyed by the batch id,
 so a batch replayed after a restart overwrites its own charges instead of
 billing twice.
+
+What each visit was charged so far is a streaming aggregate of its own. Its
+state holds one row for each visit and fee type, and the totals are read from
+there, however many batches have passed.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import functions as F
 from clinicspark.operators.billing import batch_charges
 from clinicspark.sources.tables import SCHEMAS, ClinicTables, table_glob
 from clinicspark.session import work_dir
+from clinicspark.streaming.state import state_on_disk
+
+CHARGED = ("registration_id", "fee_type", "insurance_amount", "self_pay_amount")
 
 
 def _bill_batch(db: ClinicTables, kind: str, out: str, top: int):
@@ -41,18 +48,33 @@ def _bill_batch(db: ClinicTables, kind: str, out: str, top: int):
     return write
 
 
+def _read_lines(spark: SparkSession, kind: str, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[kind])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def run_trigger_charges(spark: SparkSession, root: str, medication_path: str, check_path: str, out: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Bill every available line file of both detail streams, then stop (restartable)."""
+    """Bill every available line file of both detail streams and add it to the totals, then stop (restartable)."""
     db = ClinicTables.load(spark, root)
     top = db.payment.agg(F.max("payment_id")).first()[0] or 0
-    for kind, path in (("medication_detail", medication_path), ("check_detail", check_path)):
-        reader = spark.readStream.schema(SCHEMAS[kind])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        q = (reader.parquet(path).writeStream.foreachBatch(_bill_batch(db, kind, out, top))
-             .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
-        q.awaitTermination()
+    lines = {"medication_detail": _read_lines(spark, "medication_detail", medication_path, max_files_per_trigger),
+             "check_detail": _read_lines(spark, "check_detail", check_path, max_files_per_trigger)}
+    queries = [(kind, stream.writeStream.foreachBatch(_bill_batch(db, kind, out, top))) for kind, stream in lines.items()]
+    queries.append(("totals", batch_charges(db, *lines.values()).select(*CHARGED).writeStream.outputMode("update").format("noop")))
+    for name, query in queries:
+        with state_on_disk(spark):
+            started = query.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+        started.awaitTermination()
+
+
+def read_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What each visit was charged so far per fee type, from the state of the running totals."""
+    state = spark.read.format("statestore").load(f"{checkpoint}/totals")
+    sums = F.col("value").cast("struct<insurance_amount:double,self_pay_amount:double>")
+    return state.select("key.*", sums.alias("v")).select("registration_id", "fee_type", "v.*").where("insurance_amount is not null")
 
 
 def read_charges(spark: SparkSession, out: str) -> DataFrame:
@@ -63,15 +85,9 @@ def read_charges(spark: SparkSession, out: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def charge_totals(charges: DataFrame) -> DataFrame:
-    """Charges summed over batches per (registration_id, fee_type)."""
-    return charges.groupBy("registration_id", "fee_type").agg(
-        F.sum("insurance_amount").alias("insurance_amount"), F.sum("self_pay_amount").alias("self_pay_amount"))
-
-
 def trigger_charges_job(spark: SparkSession, root: str) -> DataFrame:
     """Trigger charges of both detail tables of ``root`` read as streams, summed per visit and fee type."""
     work = work_dir(spark, "trigger-charges")
     run_trigger_charges(spark, root, table_glob(root, "medication_detail"), table_glob(root, "check_detail"),
                         f"{work}/out", f"{work}/checkpoint")
-    return charge_totals(read_charges(spark, f"{work}/out"))
+    return read_totals(spark, f"{work}/checkpoint")
