@@ -7,14 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from clinicspark.llm.words import hashed_words
+from clinicspark.llm.words import hashed_words, mix
 from clinicspark.session import work_dir
 
 COMMON = 1e-6
 BACKOFF = 0.4
-_ID = 21  # bits of a word's number; COMMON keeps the vocabulary below 2**20
+_ID = 21  # bits of a common word's number; COMMON keeps them below 2**20
+_RARE = 1 << 62  # from here on, keys are hashes of pairs that hold a rare word
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 class _Table:
@@ -44,25 +47,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _counted([h.view(np.int64) for _, _, h in hashed_words(rows.column(0))])
 
 
-def _pairs(texts: pa.Array, words: _Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, row, pair of word numbers) of neighbouring words; words outside the vocabulary share number 0."""
+def _pairs(texts: pa.Array, words: _Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, row, key, both words) of neighbouring words.
+
+    The key of two common words is made of their numbers, that of any other pair of its words' hashes. Only these
+    other pairs have their words listed, in the order of their keys.
+    """
     for first, row, hashes in hashed_words(texts):
         number = words.find(hashes.view(np.int64)) + 1
         same = row[1:] == row[:-1]
-        yield first, row[1:][same], (number[:-1][same] << _ID) | number[1:][same]
+        one, two = number[:-1][same], number[1:][same]
+        key, rare = (one << _ID) | two, (one == 0) | (two == 0)
+        spelt = np.stack([hashes[:-1][same][rare], hashes[1:][same][rare]])
+        key[rare] = (mix(spelt[0] * _STEP + spelt[1]) >> np.uint64(2)).view(np.int64) | _RARE
+        yield first, row[1:][same], key, spelt.view(np.int64)
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: float = COMMON,
                     backoff: float = BACKOFF) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_pairs``, ``log_score`` (natural, summed) and ``mean_log_score``.
 
-    Counts cover all words of all documents. Words that make up at least ``common`` of them are the vocabulary, the
-    others count as one unknown word. A pair seen twice or more scores count(pair) / count(first word); a pair seen
-    only here proves nothing and backs off to ``backoff`` times the share of its second word.
+    Counts cover all words of all documents, however rare. A pair seen twice or more scores count(pair) / count(first
+    word); a pair seen only here proves nothing and backs off to ``backoff`` times the share of its second word.
 
-    Pairs are counted before they are shuffled. The few that make up ``common`` of all pairs (1 / ``common`` at most,
-    as for the vocabulary) are scored where they stand, so no key of the join between pair counts and the documents'
-    pairs is large. Null texts and those of fewer than two words have no pairs and a null mean. Repeated rows are
+    ``common`` changes no score, only where it is made. Words that make up at least that share of all words (1 /
+    ``common`` at most) have their counts sent to every task; counts of rarer words are joined to their pairs. Pairs
+    are counted before they are shuffled. The few that make up ``common`` of all pairs are scored where they stand, so
+    no key of the join between pair counts and the documents' pairs is large. Null texts and those of fewer than two words have no pairs and a null mean. Repeated rows are
     scored each. An empty table gives no rows; other columns are ignored.
     """
     spark, read = docs.sparkSession, docs.select(text)
@@ -71,28 +82,44 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     read.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    vocabulary = _Table(counts.where(F.col("n") >= max(2, common * total)).toArrow())
-    unknown = total - int(vocabulary.values.sum())
-    words = context.broadcast(vocabulary)  # 1 / common rows at most
+    least = max(2, common * total)
+    words = context.broadcast(_Table(counts.where(F.col("n") >= least).toArrow()))  # 1 / common rows at most
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "n", "first", "second"]
         for rows in batches:
-            yield from _counted([k for _, _, k in _pairs(rows.column(0), words.value)])
+            found = [(key, spelt) for _, _, key, spelt in _pairs(rows.column(0), words.value)]
+            for counted in _counted([key[key < _RARE] for key, _ in found]):
+                none = pa.nulls(counted.num_rows, pa.int64())
+                yield pa.RecordBatch.from_arrays([*counted.columns, none, none], names)
+            if found:
+                key, at, n = np.unique(np.concatenate([key[key >= _RARE] for key, _ in found]), return_index=True, return_counts=True)
+                spelt = np.concatenate([spelt for _, spelt in found], axis=1)[:, at]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, n, *spelt)], names)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.concatenate([[max(1, unknown)], words.value.values])
+        """Score of each pair, or the rare word whose count it takes."""
+        uses = np.concatenate([[1], words.value.values])
         for rows in batches:
-            key, n = (c.to_numpy() for c in rows.columns)
-            seen = np.log(n / uses[key >> _ID])
-            alone = np.log(backoff * uses[key & ((1 << _ID) - 1)] / total)
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(np.where(n > 1, seen, alone))],
-                                             ["key", "n", "score"])
+            key, n, first, second = (pc.fill_null(c, 0).to_numpy() for c in rows.columns)
+            word = np.where(n > 1, first, second)
+            number = np.where(n > 1, key >> _ID, key & ((1 << _ID) - 1))
+            rare = key >= _RARE
+            number[rare] = words.value.find(word[rare]) + 1
+            score = np.where(n > 1, np.log(n / uses[number]), np.log(backoff * uses[number] / total))
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(word, mask=number > 0),
+                                              pa.array(score, mask=number == 0)], ["key", "n", "word", "score"])
 
     path = work_dir(spark, "pair-scores")
-    (read.mapInArrow(count_pairs, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-     .mapInArrow(weigh, "key bigint, n bigint, score double").write.parquet(path))
-    scores = spark.read.parquet(path)
-    often = context.broadcast(_Table(scores.where(F.col("n") >= max(2, math.ceil(common * total))).select("key", "score").toArrow()))
+    (read.mapInArrow(count_pairs, "key bigint, n bigint, first bigint, second bigint").groupBy("key")
+     .agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
+     .mapInArrow(weigh, "key bigint, n bigint, word bigint, score double").write.parquet(path))
+    weighed = spark.read.parquet(path)
+    uses = counts.where(F.col("n") < least).select(F.col("key").alias("word"), F.col("n").alias("uses"))
+    joined = weighed.where("word is not null").join(uses, "word").select("key", F.when(
+        F.col("n") > 1, F.log(F.col("n") / F.col("uses"))).otherwise(F.log(backoff * F.col("uses") / total)).alias("score"))
+    scores = weighed.where("word is null").select("key", "score").unionByName(joined)
+    often = context.broadcast(_Table(weighed.where((F.col("n") >= max(2, math.ceil(common * total))) & F.col("word").isNull()).select("key", "score").toArrow()))
 
     names = ["row", "id", "key", "known", "n_words", "n_pairs"]
 
@@ -103,7 +130,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             length, pairs, known = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n)
             for first, row, _ in hashed_words(rows.column(2)):
                 length += np.bincount(row + first, minlength=n)
-            for first, row, key in _pairs(rows.column(2), words.value):
+            for first, row, key, _ in _pairs(rows.column(2), words.value):
                 row, at = row + first, often.value.find(key)
                 here = at >= 0
                 pairs += np.bincount(row, minlength=n)
@@ -119,7 +146,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = docs.schema[doc_id].dataType.simpleString()
     parts = docs.select(F.monotonically_increasing_id(), F.col(doc_id), F.col(text)).mapInArrow(
         spread, f"row bigint, id {kind}, key bigint, known double, n_words bigint, n_pairs bigint")
-    scored = parts.join(scores.select("key", "score"), "key", "left").groupBy("row").agg(
+    scored = parts.join(scores, "key", "left").groupBy("row").agg(
         F.max("id").alias(doc_id), F.max("n_words").alias("n_words"), F.max("n_pairs").alias("n_pairs"),
         F.sum(F.coalesce("score", "known")).alias("log_score"))
     return scored.select(doc_id, "n_words", "n_pairs", "log_score",

@@ -121,27 +121,22 @@ def test_marginals_equal_sums_over_all_taggings():
 def test_language_model(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["The", "the", "cat", "sat", "é", "on"], k=rng.randrange(30))) for _ in range(40)]
-    texts += [None, "", "cat", "hapax legomenon"]
+    texts += [None, "", "cat", "hapax legomenon", "rare bird", "a rare bird", "a rare cat"]
     words = [re.findall(r"\w+", (t or "").lower()) for t in texts]
     one, two = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
-    total, rare = sum(one.values()), {w for w, n in one.items() if n < 2}
-    one = {w: n if n > 1 else len(rare) for w, n in one.items()}  # words seen once are one unknown word
-    merged = Counter()
-    for pair, n in two.items():
-        merged[tuple("?" if w in rare else w for w in pair)] += n
-
-    def score(a: str, b: str) -> float:
-        n = merged[tuple("?" if w in rare else w for w in (a, b))]
+    total = sum(one.values())
+
+    def score(a: str, b: str) -> float:  # a rare word has its own count, like any other
+        n = two[a, b]
         return math.log(n / one[a]) if n > 1 else math.log(0.4 * one[b] / total)
 
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
-    for common in (1e-6, 0.02):  # all pairs scored where they stand, or most of them by the join
+    for common in (1e-6, 0.02, 0.2):  # all pairs scored where they stand, or most of them by the joins
         found = {r["doc_id"]: r for r in language_model.score_documents(docs, common=common).collect()}
         assert len(found) == len(texts)
-        if common == 1e-6:
-            for i, t in enumerate(words):
-                assert found[i]["n_words"] == len(t) and found[i]["n_pairs"] == max(0, len(t) - 1)
-                assert found[i]["log_score"] == pytest.approx(sum(score(a, b) for a, b in zip(t, t[1:])))
+        for i, t in enumerate(words):
+            assert found[i]["n_words"] == len(t) and found[i]["n_pairs"] == max(0, len(t) - 1)
+            assert found[i]["log_score"] == pytest.approx(sum(score(a, b) for a, b in zip(t, t[1:])))
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
