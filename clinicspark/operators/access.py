@@ -82,10 +82,13 @@ def _visit_rows(db: ClinicTables) -> DataFrame:
             .join(d, "session_doctor_id", "left"))
 
 
+def _newest() -> list[Column]:
+    return [F.col("reg_time").desc_nulls_last(), F.col("registration_id").desc()]
+
+
 def _newest_first(df: DataFrame) -> DataFrame:
     """row_rank per account: reg_time descending (NULLs last), then registration_id descending."""
-    order: list[Column] = [F.col("reg_time").desc_nulls_last(), F.col("registration_id").desc()]
-    return bucketed_rank(df, ["user_id"], order, desc_time_bucket(F.col("reg_time"), 86_400))
+    return bucketed_rank(df, ["user_id"], _newest(), desc_time_bucket(F.col("reg_time"), 86_400))
 
 
 def list_registrations(db: ClinicTables) -> DataFrame:
@@ -94,17 +97,19 @@ def list_registrations(db: ClinicTables) -> DataFrame:
     Admin sees all, a doctor those on its sessions, a patient its own;
     cancelled visits included.
     """
-    rows = _visit_rows(db)
-    seen = _scoped(accounts(db), rows, "session_doctor_id", "patient_id")
-    labelled = seen.select(
+    acc, rows = accounts(db), _visit_rows(db)
+    own = _newest_first(_scoped(acc, rows, "session_doctor_id", "patient_id", admin=False))
+    # all admins see the same list, so it is ranked once, before it is paired with them
+    ranked = bucketed_rank(rows, [], _newest(), desc_time_bucket(F.col("reg_time"), 86_400))
+    seen = own.unionByName(fan_out_admins(acc.filter(F.col("role_class") == codes.ROLE_ADMIN).select("user_id"), ranked))
+    return seen.select(
         "user_id", "registration_id", "patient_name",
         F.coalesce("doctor_name", F.lit(codes.UNKNOWN_DOCTOR)).alias("doctor_name"),
         F.coalesce("department", F.lit(codes.NO_DEPARTMENT)).alias("department"),
         F.coalesce(date_text(F.col("date")), F.lit(codes.UNKNOWN_DATE)).alias("session_date"),
         F.coalesce("time_slot", F.lit(codes.UNKNOWN_SLOT)).alias("time_slot"),
-        "visit_status", "reg_time",
+        "visit_status", "reg_time", "row_rank",
     )
-    return _newest_first(labelled)
 
 
 def list_schedules(db: ClinicTables, date: str | None = None) -> DataFrame:

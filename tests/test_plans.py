@@ -33,3 +33,16 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(reports.first_doctor_per_account(spark, os.path.join(data_dir, "sf0.001")))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and all("name" not in line.split("ReadSchema")[1] for line in scans)
+
+
+def test_admins_share_one_ranking(spark, data_dir):
+    """Visits are ranked before they are paired with the admins, so the pairs are never sorted or shuffled."""
+    plan = reports.list_registrations(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above, seen = [], 0
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line.strip(" :+-"))]
+        if above[-1][1].startswith("Join Inner, (_part"):
+            seen += 1
+            assert not [node for _, node in above if node.startswith("Window")]
+    assert seen == 1
