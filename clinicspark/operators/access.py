@@ -8,6 +8,8 @@ one place where the answer itself is a product.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,6 +185,22 @@ TARGETS = {
 }
 
 
+def _targets(db: ClinicTables) -> DataFrame:
+    """Everything that a request can name, by kind and id, with the patient and the doctor's account of its visit."""
+    doctors = db.schedule.join(db.doctor.select("doctor_id", F.col("user_id").alias("_visit_doctor")), "doctor_id", "left")
+    visits = db.registration.select("registration_id", F.col("patient_id").alias("_visit_patient"), "schedule_id")
+    kinds = {
+        "registration_id": visits.join(doctors.select("schedule_id", "_visit_doctor"), "schedule_id", "left"),
+        "payment_id": db.payment.select("payment_id", "registration_id").join(visits, "registration_id", "left"),
+        "schedule_id": db.schedule.select("schedule_id"),
+    }
+    none = F.lit(None).cast("long")
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(key[:1]).alias("_kind"), F.col(key).alias("_target"), F.lit(True).alias("_found"), *[
+            (F.col(c) if c in rows.columns else none).alias(c) for c in ("_visit_patient", "_visit_doctor")])
+        for key, rows in kinds.items()])
+
+
 def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
     """Allowed or denied for every (user_id, action, target) request.
 
@@ -198,41 +216,23 @@ def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
         F.col("patient_id").alias("_acc_patient"),
     ).join(db.patient.select(F.col("patient_id").alias("_acc_patient"), F.lit(True).alias("_patient_found")),
            "_acc_patient", "left")
-    reg = db.registration.select("registration_id", F.col("patient_id").alias("_reg_patient"),
-                                 F.col("schedule_id").alias("_reg_schedule"), F.lit(True).alias("_reg_found"))
-    pay = db.payment.select("payment_id", F.col("registration_id").alias("_pay_reg"),
-                            F.lit(True).alias("_pay_found"))
-    pay_reg = db.registration.select(F.col("registration_id").alias("_pay_reg"),
-                                     F.col("patient_id").alias("_pay_patient"))
-    sched = db.schedule.select(F.col("schedule_id").alias("_reg_schedule"),
-                               F.col("doctor_id").alias("_sess_doctor"))
-    doc_user = db.doctor.select(F.col("doctor_id").alias("_sess_doctor"),
-                                F.col("user_id").alias("_sess_doctor_user"))
-    sched_found = db.schedule.select(F.col("schedule_id").alias("_book_schedule"),
-                                     F.lit(True).alias("_sched_found"))
-
-    r = (req.select("request_id", "user_id", "action", "schedule_id", "registration_id", "payment_id")
-         .withColumn("_book_schedule", F.col("schedule_id")))
-    # most requests name one kind of target only; the keys they lack are NULL
-    for found, key in ((acc, "user_id"), (reg, "registration_id"), (sched, "_reg_schedule"),
-                       (doc_user, "_sess_doctor"), (pay, "payment_id"), (pay_reg, "_pay_reg"), (sched_found, "_book_schedule")):
-        r = join_known(r, found, key, "request_id")
+    a = F.col("action")
+    # an action has one target at most, so one join finds the targets of all kinds
+    kind, target = F.lit(None).cast("string"), F.lit(None).cast("long")
+    for action, column in TARGETS.items():
+        kind, target = F.when(a == action, column[:1]).otherwise(kind), F.when(a == action, F.col(column)).otherwise(target)
+    r = req.select("request_id", "user_id", "action", target.alias("_target"), kind.alias("_kind")).select(
+        "request_id", "user_id", "action", F.coalesce("_target", "request_id").alias("_target"),
+        F.when(F.col("_target").isNotNull(), F.col("_kind")).otherwise("").alias("_kind"))
+    r = join_known(r.join(_targets(db), ["_kind", "_target"], "left"), acc, "user_id", "request_id")
 
     role = F.col("_role")
     is_admin, is_doctor, is_patient = (role == codes.ROLE_ADMIN), (role == codes.ROLE_DOCTOR), \
         (role == codes.ROLE_PATIENT)
-    own_patient = F.col("_acc_patient").isNotNull() & (F.col("_acc_patient") == F.col("_reg_patient"))
-    own_doctor = F.col("_sess_doctor_user").isNotNull() & (F.col("_sess_doctor_user") == F.col("user_id"))
-    own_payment = F.col("_acc_patient").isNotNull() & (F.col("_acc_patient") == F.col("_pay_patient"))
-    a = F.col("action")
+    own_patient = F.col("_acc_patient").isNotNull() & (F.col("_acc_patient") == F.col("_visit_patient"))
+    own_doctor = F.col("_visit_doctor").isNotNull() & (F.col("_visit_doctor") == F.col("user_id"))
     known = F.col("_role").isNotNull()
-
-    target_ok = (
-        F.when(a.isin("pay", "view_payment"), F.col("payment_id").isNotNull() & F.col("_pay_found").isNotNull())
-        .when(a == "book", F.col("schedule_id").isNotNull() & F.col("_sched_found").isNotNull())
-        .when(a.isin("maintain", "view_calendar"), F.lit(True))
-        .otherwise(F.col("registration_id").isNotNull() & F.col("_reg_found").isNotNull())
-    )
+    target_ok = F.col("_found").isNotNull() | a.isin("maintain", "view_calendar")
     rule = (
         F.when(a == "view_record", is_admin | (is_patient & own_patient))
         .when(a == "view_history", is_patient & own_patient)
@@ -240,7 +240,7 @@ def authorize(db: ClinicTables, req: DataFrame) -> DataFrame:
         .when(a == "book", F.col("_patient_found").isNotNull())
         .when(a.isin("cancel", "invoice"), ~is_patient | own_patient)
         .when(a.isin("consult", "save"), is_doctor & own_doctor)
-        .when(a.isin("pay", "view_payment"), is_patient & own_payment)
+        .when(a.isin("pay", "view_payment"), is_patient & own_patient)
         .when(a == "maintain", is_admin)
         .when(a == "view_calendar", F.lit(True))
         .otherwise(F.lit(False))

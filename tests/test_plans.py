@@ -46,3 +46,14 @@ def test_admins_share_one_ranking(spark, data_dir):
             seen += 1
             assert not [node for _, node in above if node.startswith("Window")]
     assert seen == 1
+
+
+def test_requests_meet_all_their_targets_in_one_join(spark, data_dir):
+    plan = reports.authorize_requests(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above, joins = [], 0
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line.strip(" :+-"))]
+        if "Relation" in line and "request_time" in line:  # the request log
+            joins = sum(node.startswith("Join") for _, node in above)
+    assert joins == 2  # targets and accounts
