@@ -1,66 +1,38 @@
-"""Score documents by stupid backoff over word pairs, with counts and pairs joined as tables."""
+"""Score documents by stupid backoff over word pairs, with exact counts of all words and pairs."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from clinicspark.llm.words import hashed_words, mix
-from clinicspark.session import work_dir
 
 COMMON = 1e-6
 BACKOFF = 0.4
-_ID = 21  # bits of a common word's number; COMMON keeps them below 2**20
-_RARE = 1 << 62  # from here on, keys are hashes of pairs that hold a rare word
+GROUP_BYTES = 16_000_000
+_ROW_BYTES = 100  # so that groups of short or empty texts stay small too
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+_TOTAL = np.int64(0)  # the key that counts all words
 
 
-class _Table:
-    """A sorted key column with values, looked up in bulk."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        keys, values = (c.to_numpy() for c in rows.columns)
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each key, or -1."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.searchsorted(self.keys, keys).clip(0, len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-
-def _counted(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if keys:
-        found, n = np.unique(np.concatenate(keys), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-
+def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row of each word, key of each word, row of each pair, place of its first word, key of each pair)."""
+    rows, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    first = 0
+    for chunk in texts.chunks:
+        for start, row, hashes in hashed_words(chunk):
+            rows.append(row + start + first)
+            words.append(hashes)
+        first += len(chunk)
+    row, word = np.concatenate(rows), np.concatenate(words)
+    at = np.flatnonzero(row[1:] == row[:-1])
+    pair = mix(word[at] * _STEP + word[at + 1]) >> np.uint64(1)
+    return row, (word >> np.uint64(1)).view(np.int64), row[at], at, ~pair.view(np.int64)  # pairs are below zero
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        yield from _counted([h.view(np.int64) for _, _, h in hashed_words(rows.column(0))])
 
-
-def _pairs(texts: pa.Array, words: _Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, row, key, both words) of neighbouring words.
-
-    The key of two common words is made of their numbers, that of any other pair of its words' hashes. Only these
-    other pairs have their words listed, in the order of their keys.
-    """
-    for first, row, hashes in hashed_words(texts):
-        number = words.find(hashes.view(np.int64)) + 1
-        same = row[1:] == row[:-1]
-        one, two = number[:-1][same], number[1:][same]
-        key, rare = (one << _ID) | two, (one == 0) | (two == 0)
-        spelt = np.stack([hashes[:-1][same][rare], hashes[1:][same][rare]])
-        key[rare] = (mix(spelt[0] * _STEP + spelt[1]) >> np.uint64(2)).view(np.int64) | _RARE
-        yield first, row[1:][same], key, spelt.view(np.int64)
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: float = COMMON,
@@ -70,84 +42,56 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Counts cover all words of all documents, however rare. A pair seen twice or more scores count(pair) / count(first
     word); a pair seen only here proves nothing and backs off to ``backoff`` times the share of its second word.
 
-    ``common`` changes no score, only where it is made. Words that make up at least that share of all words (1 /
-    ``common`` at most) have their counts sent to every task; counts of rarer words are joined to their pairs. Pairs
-    are counted before they are shuffled. The few that make up ``common`` of all pairs are scored where they stand, so
-    no key of the join between pair counts and the documents' pairs is large. Null texts and those of fewer than two words have no pairs and a null mean. Repeated rows are
-    scored each. An empty table gives no rows; other columns are ignored.
-    """
-    spark, read = docs.sparkSession, docs.select(text)
-    context = spark.sparkContext
-    path = work_dir(spark, "word-counts")
-    read.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    least = max(2, common * total)
-    words = context.broadcast(_Table(counts.where(F.col("n") >= least).toArrow()))  # 1 / common rows at most
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "n", "first", "second"]
-        for rows in batches:
-            found = [(key, spelt) for _, _, key, spelt in _pairs(rows.column(0), words.value)]
-            for counted in _counted([key[key < _RARE] for key, _ in found]):
-                none = pa.nulls(counted.num_rows, pa.int64())
-                yield pa.RecordBatch.from_arrays([*counted.columns, none, none], names)
-            if found:
-                key, at, n = np.unique(np.concatenate([key[key >= _RARE] for key, _ in found]), return_index=True, return_counts=True)
-                spelt = np.concatenate([spelt for _, spelt in found], axis=1)[:, at]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, n, *spelt)], names)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score of each pair, or the rare word whose count it takes."""
-        uses = np.concatenate([[1], words.value.values])
-        for rows in batches:
-            key, n, first, second = (pc.fill_null(c, 0).to_numpy() for c in rows.columns)
-            word = np.where(n > 1, first, second)
-            number = np.where(n > 1, key >> _ID, key & ((1 << _ID) - 1))
-            rare = key >= _RARE
-            number[rare] = words.value.find(word[rare]) + 1
-            score = np.where(n > 1, np.log(n / uses[number]), np.log(backoff * uses[number] / total))
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(word, mask=number > 0),
-                                              pa.array(score, mask=number == 0)], ["key", "n", "word", "score"])
-
-    path = work_dir(spark, "pair-scores")
-    (read.mapInArrow(count_pairs, "key bigint, n bigint, first bigint, second bigint").groupBy("key")
-     .agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
-     .mapInArrow(weigh, "key bigint, n bigint, word bigint, score double").write.parquet(path))
-    weighed = spark.read.parquet(path)
-    uses = counts.where(F.col("n") < least).select(F.col("key").alias("word"), F.col("n").alias("uses"))
-    joined = weighed.where("word is not null").join(uses, "word").select("key", F.when(
-        F.col("n") > 1, F.log(F.col("n") / F.col("uses"))).otherwise(F.log(backoff * F.col("uses") / total)).alias("score"))
-    scores = weighed.where("word is null").select("key", "score").unionByName(joined)
-    often = context.broadcast(_Table(weighed.where((F.col("n") >= max(2, math.ceil(common * total))) & F.col("word").isNull()).select("key", "score").toArrow()))
-
-    names = ["row", "id", "key", "known", "n_words", "n_pairs"]
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document with what is known here, and one for each other pair it holds."""
-        for rows in batches:
-            number, n = rows.column(0).to_numpy(), rows.num_rows
-            length, pairs, known = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n)
-            for first, row, _ in hashed_words(rows.column(2)):
-                length += np.bincount(row + first, minlength=n)
-            for first, row, key, _ in _pairs(rows.column(2), words.value):
-                row, at = row + first, often.value.find(key)
-                here = at >= 0
-                pairs += np.bincount(row, minlength=n)
-                if here.any():
-                    known += np.bincount(row[here], often.value.values[at[here]], n)
-                row, key = row[~here], key[~here]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number[row]), pa.nulls(len(row), rows.column(1).type), pa.array(key), pa.nulls(len(row), pa.float64()),
-                     pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.int64())], names)
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(-1 - number), pa.array(known),
-                                              pa.array(length), pa.array(pairs)], names)
+    Documents are dealt into groups of about ``GROUP_BYTES``. Each group sends every word and pair that it holds once,
+    with its count there, and gets the count in all documents back in the same order. So a frequent pair is one entry
+    a group, and no table of all pairs is stored. ``common`` is accepted for existing callers and changes nothing: all
+    words are counted in the same way.
 
+    Null texts and those of fewer than two words have no pairs and a null mean. Repeated rows are scored each. An empty
+    table gives no rows; other columns are ignored.
+    """
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    parts = 1 + size // GROUP_BYTES
     kind = docs.schema[doc_id].dataType.simpleString()
-    parts = docs.select(F.monotonically_increasing_id(), F.col(doc_id), F.col(text)).mapInArrow(
-        spread, f"row bigint, id {kind}, key bigint, known double, n_words bigint, n_pairs bigint")
-    scored = parts.join(scores, "key", "left").groupBy("row").agg(
-        F.max("id").alias(doc_id), F.max("n_words").alias("n_words"), F.max("n_pairs").alias("n_pairs"),
-        F.sum(F.coalesce("score", "known")).alias("log_score"))
-    return scored.select(doc_id, "n_words", "n_pairs", "log_score",
+    grouped = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.pmod(
+        F.xxhash64(doc_id, text), F.lit(parts)).alias("part")).repartition(parts, "part")
+
+    def count(rows: pa.Table) -> pa.Table:
+        """The group's words and pairs, in a list for each slice of all keys."""
+        _, word, _, _, pair = _keys(rows.column("text"))
+        key, n = np.unique(np.concatenate([word, pair]), return_counts=True)
+        key, n = np.append(key, _TOTAL), np.append(n, len(word))
+        order = np.argsort(key % parts, kind="stable")
+        held, lengths = np.unique(key % parts, return_counts=True)
+        ends = np.cumsum(lengths)
+        return pa.table({"part": pa.array(np.full(len(held), rows.column("part")[0].as_py())), "slice": pa.array(held),
+                         "keys": _lists(key[order], ends), "n": _lists(n[order], ends)})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """The same lists with each key's count in all groups."""
+        rows = rows.combine_chunks()
+        keys, n = (rows.column(c).combine_chunks() for c in ("keys", "n"))
+        _, at = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        sums = np.bincount(at, n.flatten().to_numpy()).astype(np.int64)
+        ends = np.cumsum(keys.value_lengths().to_numpy())
+        return pa.table({"part": rows.column("part"), "slice": rows.column("slice"), "n": _lists(sums[at], ends)})
+
+    def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        row, word, pair_row, first, pair = _keys(rows.column("text"))
+        key, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
+        key = np.append(key, _TOTAL)
+        uses = np.empty(len(key), np.int64)
+        uses[np.argsort(key % parts, kind="stable")] = counts.sort_by("slice").column("n").combine_chunks().flatten().to_numpy()
+        n, word_uses = uses[at[len(word):]], uses[at[:len(word)]]
+        scores = np.where(n > 1, np.log(n / word_uses[first]), np.log(backoff * word_uses[first + 1] / max(uses[-1], 1)))
+        size = rows.num_rows
+        return pa.table({"id": rows.column("id"), "n_words": pa.array(np.bincount(row, minlength=size)),
+                         "n_pairs": pa.array(np.bincount(pair_row, minlength=size)),
+                         "log_score": pa.array(np.bincount(pair_row, scores, size))})
+
+    counts = (grouped.groupBy("part").applyInArrow(count, "part bigint, slice bigint, keys array<bigint>, n array<bigint>")
+              .repartition(parts, "slice").groupBy("slice").applyInArrow(add_up, "part bigint, slice bigint, n array<bigint>"))
+    scored = grouped.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        score, f"id {kind}, n_words bigint, n_pairs bigint, log_score double")
+    return scored.select(F.col("id").alias(doc_id), "n_words", "n_pairs", "log_score",
                          F.when(F.col("n_pairs") > 0, F.col("log_score") / F.col("n_pairs")).alias("mean_log_score"))

@@ -6,12 +6,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clinicspark.llm import language_model, mixing, pii, sharding, toxicity, transcripts
+from clinicspark.session import ensure_checkpoint_dir
 
 # made-up addresses and numbers; the card numbers are published test numbers
 PRIVATE = ["a.b+c@mail-1.example.org, x@y@z.example.com; @no.example", "éé 10.0.0.255 256.1.1.1 1.2.3.4.5.6.7.8 01.002.3.4",
@@ -131,7 +133,7 @@ def test_language_model(spark):
         return math.log(n / one[a]) if n > 1 else math.log(0.4 * one[b] / total)
 
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
-    for common in (1e-6, 0.02, 0.2):  # all pairs scored where they stand, or most of them by the joins
+    for common in (1e-6, 0.02, 0.2):  # no choice of it changes a score
         found = {r["doc_id"]: r for r in language_model.score_documents(docs, common=common).collect()}
         assert len(found) == len(texts)
         for i, t in enumerate(words):
@@ -140,6 +142,18 @@ def test_language_model(spark):
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_language_model_stores_no_table_of_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=9))) for i in range(60)], "doc_id bigint, text string")
+    whole = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(docs).collect()}
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 700)  # many groups, which must count as one
+    stored = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(stored.iterdir())
+    found = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(docs).collect()}
+    assert found == pytest.approx(whole) and len(found) == 60
+    assert set(stored.iterdir()) == before
+
+
 def test_apportionment_gives_each_seat_to_the_highest_quotient():
     rng = random.Random(7)
     for _ in range(50):
