@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clinicspark.operators import booking, consultation, folds, payments
+from clinicspark.operators.ordering import bucketed_rank, bucketed_running_sum
 from tests import sequential
 from tests.builders import day, frame, tables, ts
 
@@ -235,3 +236,28 @@ def test_save_twice_uses_stock_twice_and_bills_twice(spark):
     assert t["payment"].filter(F.col("fee_type") == "药品费").count() == 2
     assert t["registration"].first().visit_status == "已就诊"
     assert t["medical_record"].count() == 1
+
+
+@pytest.mark.parametrize("keys", [["k"], ["k", "t"], []])
+def test_running_sums_shuffle_whole_rows_once(spark, keys):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, 1, 1, 1, 2, rng.randrange(30)]), rng.choice(["a", None]), i, rng.choice([None, 0, 1, -2]))
+            for i in range(900)]
+    want, sums, ranks = {}, {}, {}
+    for row in rows:
+        key = row[:len(keys)]
+        want[row[2]] = sums.get(key, 0), ranks.get(key, 0) + 1
+        sums[key], ranks[key] = sums.get(key, 0) + (row[3] or 0), ranks.get(key, 0) + 1
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    held = spark.conf.get(name)
+    spark.conf.set(name, "false")  # small rows in many ranges
+    try:
+        shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "k long, t string, i long, x long")
+        summed = bucketed_running_sum(shuffled, keys, [F.col("i")], F.col("x"), "before")
+        ranked = bucketed_rank(shuffled, keys, [F.col("i")], name="place")
+        assert {r.i: r.before for r in summed.collect()} == {i: s for i, (s, _) in want.items()}
+        assert {r.i: r.place for r in ranked.collect()} == {i: n for i, (_, n) in want.items()}
+    finally:
+        spark.conf.set(name, held)
+    for found in (summed, ranked):  # only the few sums of keys that reach over a cut need a window
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
