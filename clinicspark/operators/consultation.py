@@ -123,9 +123,8 @@ def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
     flags = toks.join(drug.unionByName(item), ["item_id", "list_name"], "left").groupBy("request_id").agg(
         F.max(F.col("status") == "MALFORMED").alias("_malformed"),
         F.max(F.coalesce(F.col("_null"), F.lit(False))).alias("_null_price"))
-    saves = saves.select("request_id", "request_time", "user_id", "registration_id", "record", "medications",
-                         "checks", "check_results")
-    c = (saves.join(reg, "registration_id", "left").join(s, "schedule_id", "left").join(d, "doctor_id", "left")
+    # records are long, so only the ids go through these joins
+    c = (saves.select("request_id", "user_id", "registration_id").join(reg, "registration_id", "left").join(s, "schedule_id", "left").join(d, "doctor_id", "left")
          .join(flags, "request_id", "left"))
     authorized = F.col("user_id").isNotNull() & (F.col("_doctor_user") == F.col("user_id"))
     outcome = (F.when(F.col("_reg").isNull(), "NOT_FOUND")
@@ -133,7 +132,8 @@ def _classify_saves(db: ClinicTables, saves: DataFrame) -> DataFrame:
                .when(F.coalesce("_malformed", F.lit(False)), "MALFORMED")
                .when(F.coalesce("_null_price", F.lit(False)), "BAD_DATA")
                .otherwise("SAVED"))
-    return c.withColumn("outcome", outcome)
+    return saves.select("request_id", "request_time", "user_id", "registration_id", "record", "medications", "checks",
+                        "check_results").join(c.select("request_id", outcome.alias("outcome")), "request_id")
 
 
 @dataclass

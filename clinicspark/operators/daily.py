@@ -6,6 +6,7 @@ each row only the state at the end of a day counts, and a day that leaves a row
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,24 +38,29 @@ def _recounted(db: ClinicTables, name: str, column: str, moves: DataFrame, value
         "changed_on", F.lit(UPDATED).alias("change"), *SCHEMAS[name].fieldNames())
 
 
-def _rewritten(db: ClinicTables, name: str, versions: DataFrame) -> DataFrame:
+def _digest(*columns: str) -> Column:
+    """32 bytes that tell long texts apart, so that stored ones needn't be shuffled to be compared."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256))
+
+
+def _rewritten(db: ClinicTables, name: str, versions: DataFrame, value: Callable[..., Column] = F.struct) -> DataFrame:
     """Rows that are new, other or gone at the end of a day.
 
-    ``versions`` has ``at`` (the order of changes), ``gone``, and the table's columns as the change left them.
+    ``versions`` has the key, ``at`` (the order of changes), ``gone``, and the columns that changes set, as each left
+    them; a row's other columns stay as stored. ``value`` makes of these columns what is compared.
     """
     key, columns = KEYS[name], SCHEMAS[name].fieldNames()
-    row = F.struct(*columns)
+    own = [c for c in columns if c in versions.columns and c != key]
     last = versions.groupBy(key, F.to_date("at.request_time").alias("changed_on")).agg(
-        F.max_by(F.struct("gone", row.alias("row")), "at").alias("v")).select(key, "changed_on", "v.gone", "v.row")
-    stored = db.table(name).join(last.select(key).distinct(), key, "left_semi").select(
-        key, F.lit(None).cast("date").alias("changed_on"), F.lit(False).alias("gone"), row.alias("row"))
-    before = Window.partitionBy(key).orderBy(F.col("changed_on").asc_nulls_first())
-    held = F.coalesce(~F.lag("gone").over(before), F.lit(False))
-    same = F.lag("row").over(before).eqNullSafe(F.col("row"))
+        F.max_by(F.struct("gone", *own), "at").alias("v")).select(key, "changed_on", "v.*").withColumn("_now", value(*own))
+    stored = db.table(name).select(key, value(*own).alias("_was"), F.lit(True).alias("_stored"),
+                                   *[c for c in columns if c not in own and c != key])
+    before = Window.partitionBy(key).orderBy("changed_on")
+    held = F.coalesce(~F.lag("gone").over(before), "_stored", F.lit(False))
+    same = F.coalesce(F.lag("_now").over(before), "_was").eqNullSafe(F.col("_now"))
     change = (F.when(held & F.col("gone"), DELETED).when(~held & ~F.col("gone"), INSERTED)
               .when(held & ~F.col("gone") & ~same, UPDATED))
-    return last.unionByName(stored).withColumn("change", change).where("changed_on is not null and change is not null").select(
-        "changed_on", "change", F.col(key), *[F.col(f"row.{c}").alias(c) for c in columns if c != key]).select(
+    return last.join(stored, key, "left").withColumn("change", change).where("change is not null").select(
         "changed_on", "change", *columns)
 
 
@@ -89,15 +95,15 @@ def changes_by_day(db: ClinicTables, decided: Decided) -> dict[str, DataFrame]:
     used = saves.stock.where("outcome = 'ACCEPTED'").select("drug_id", _day(), (-F.col("quantity")).alias("by"))
 
     visits, fees = booking.new_visits(db, decided.bookings)
-    status = decided.cancelled.select(at, "registration_id", F.lit(codes.CANCELLED).alias("_status")).unionByName(
-        saves.saved.select(at, "registration_id", F.lit(codes.VISITED).alias("_status")))
-    seen = status.join(db.registration, "registration_id").withColumns({"visit_status": F.col("_status"), "gone": F.lit(False)})
+    status = decided.cancelled.select(at, "registration_id", F.lit(codes.CANCELLED).alias("visit_status")).unionByName(
+        saves.saved.select(at, "registration_id", F.lit(codes.VISITED).alias("visit_status"))).withColumn(
+        "gone", F.lit(False))
 
-    settled = decided.paid.select(at, "payment_id", F.col("request_time").alias("_paid"), F.lit(False).alias("gone"))
+    settled = decided.paid.select(at, "payment_id", F.col("request_time").alias("pay_time"), F.lit(False).alias("gone"))
     voided = decided.cancelled.where("_pay_id is not null").select(
-        at, F.col("_pay_id").alias("payment_id"), F.lit(None).cast("timestamp_ntz").alias("_paid"), F.lit(True).alias("gone"))
-    charges = settled.unionByName(voided).join(db.payment, "payment_id").withColumns({
-        "pay_status": F.lit(codes.PAID), "pay_method": F.lit(codes.METHOD_INSURANCE), "pay_time": F.col("_paid")})
+        at, F.col("_pay_id").alias("payment_id"), F.lit(None).cast("timestamp_ntz").alias("pay_time"), F.lit(True).alias("gone"))
+    charges = settled.unionByName(voided).withColumns({
+        "pay_status": F.lit(codes.PAID), "pay_method": F.lit(codes.METHOD_INSURANCE)})
     bills = consultation.new_bills(saves.outcomes, db.payment.select("payment_id").unionByName(fees.select("payment_id")))
 
     # of each visit, the last save of a day leaves its lines until the next day with a save
@@ -114,10 +120,10 @@ def changes_by_day(db: ClinicTables, decided: Decided) -> dict[str, DataFrame]:
         "patient": _recounted(db, "patient", "insurance_balance", money,
                               (units("insurance_balance") + F.col("_moved")) / UNITS),
         "drug": _recounted(db, "drug", "stock", used, (F.col("stock") + F.col("_moved")).cast("int")),
-        "registration": _new_rows(visits, "reg_time").unionByName(_rewritten(db, "registration", seen)),
+        "registration": _new_rows(visits, "reg_time").unionByName(_rewritten(db, "registration", status)),
         "payment": _new_rows(fees, "pay_time").unionByName(_new_rows(bills, "pay_time")).unionByName(
             _rewritten(db, "payment", charges)),
-        "medical_record": _rewritten(db, "medical_record", records),
+        "medical_record": _rewritten(db, "medical_record", records, _digest),
         "medication_detail": _replaced_lines(db, "medication_detail", days, drugs),
         "check_detail": _replaced_lines(db, "check_detail", days, checks),
     }

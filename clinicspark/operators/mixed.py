@@ -59,14 +59,16 @@ def _walk_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     outcome, change = "ACCEPTED", -r.amount
                     paid.add(r.payment_id)
             balance += change
-            found.append((r.request_id, outcome, change, removed))
-        yield pd.DataFrame(found, columns=["request_id", "outcome", "change", "removed"]).astype({"removed": "Int64"})
+            found.append((outcome, change, removed))
+        named = pd.DataFrame(found, columns=["outcome", "change", "removed"], index=rows.index).astype({"removed": "Int64"})
+        yield rows[["request_id", "request_time", "account", "payment_id"]].join(named)
 
 
 def _settle(db: ClinicTables, cancelled: DataFrame) -> DataFrame:
     """Outcome of every payment request and effect of every accepted cancellation on balances and charges.
 
     ``change`` is what the patient's balance gains, in millionths; ``removed`` is the charge a cancellation deletes.
+    ``account`` is the patient of every accepted payment.
     """
     pays = payments.settlement_context(db, db.requests("pay"))
     charge = F.struct("payment_id", units("insurance_amount").alias("amount"),
@@ -77,20 +79,17 @@ def _settle(db: ClinicTables, cancelled: DataFrame) -> DataFrame:
     balances = db.patient.select(F.col("patient_id").alias("_reg_patient"), F.col("insurance_balance").alias("_b0"))
     refunds = (cancelled.select(*ORDER, "registration_id", "_reg_patient").join(charges, "registration_id")
                .join(balances, "_reg_patient", "left"))
-    # visits without a patient have an account each, so that they don't meet in one task
-    account = F.coalesce("_reg_patient", -1 - F.col("registration_id")).alias("account")
+    # visits without a patient and requests without a visit have an account each, so that they don't meet in one task
+    account = F.coalesce("_reg_patient", -1 - F.col("registration_id"), -1 - F.col("request_id")).alias("account")
     shared = [account, *ORDER, units("_b0").alias("balance")]
-    known = F.coalesce(F.col("_static") != "NOT_FOUND", F.lit(True))
-    rows = pays.where(known).select(
-        *shared, "payment_id", units("insurance_amount").alias("amount"), F.col("_static").alias("fixed"),
+    rows = pays.select(
+        *shared, F.coalesce("payment_id", F.lit(-1)).alias("payment_id"), units("insurance_amount").alias("amount"), F.col("_static").alias("fixed"),
         F.lit(None).cast(charges.schema["charges"].dataType).alias("charges")).unionByName(refunds.select(
             *shared, F.lit(-1).cast("long").alias("payment_id"), F.lit(0).cast("long").alias("amount"),
             F.lit(None).cast("string").alias("fixed"), "charges"))
-    walked = rows.repartition("account").sortWithinPartitions("account", *ORDER).mapInPandas(
-        _walk_accounts, "request_id long, outcome string, change long, removed long")
-    lost = pays.where(~known).select("request_id", F.lit("NOT_FOUND").alias("outcome"), F.lit(0).cast("long").alias("change"),
-                                     F.lit(None).cast("long").alias("removed"))
-    return cut_lineage(walked.unionByName(lost))
+    return cut_lineage(rows.repartition("account").sortWithinPartitions("account", *ORDER).mapInPandas(
+        _walk_accounts, "request_id long, request_time timestamp_ntz, account long, payment_id long, outcome string, "
+                        "change long, removed long"))
 
 
 def _live_visits(db: ClinicTables, saved: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -111,10 +110,10 @@ def _walk_sessions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in rows.itertuples(index=False):
             if r.schedule_id != session:
                 session, taken = r.schedule_id, set()
-            if r.slots > len(taken) and r.patient_id not in taken:
+            found.append(r.slots > len(taken) and r.patient_id not in taken)
+            if found[-1]:
                 taken.add(r.patient_id)
-                found.append(r.request_id)
-        yield pd.DataFrame({"request_id": pd.Series(found, dtype="int64")})
+        yield rows.loc[found, ["schedule_id", *ORDER, "patient_id"]]
 
 
 def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -126,38 +125,40 @@ def _book(db: ClinicTables, live: DataFrame, changes: DataFrame, cancelled: Data
     """
     order = [F.col(c) for c in ORDER]
     at = F.struct(*ORDER)
-    asked = booking.booking_context(db, db.requests("book")).join(live, ["patient_id", "schedule_id"], "left").select(
-        *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", "_static", units("insurance_balance").alias("_b0"),
-        F.col("remain_slots").cast("long").alias("_slots"), F.coalesce(
-            F.col("_always") | (at < F.col("_until")), F.lit(False)).alias("_held"),
-        F.coalesce(at > F.col("_from"), F.lit(False)).alias("_revived"), F.lit(True).alias("_asked"))
+    price = F.round(F.col("reg_fee") * codes.REGISTRATION_RATE * UNITS).cast("long")
+    held = F.coalesce(F.col("_always") | (at < F.col("_until")), F.lit(False)) | F.coalesce(at > F.col("_from"), F.lit(False))
+    # whole rows are shuffled for every running sum, so they have only what outcomes need
+    asked = booking.booking_facts(db, db.requests("book")).join(live, ["patient_id", "schedule_id"], "left").select(
+        *ORDER, "patient_id", "schedule_id", "reg_fee", "_static", (units("insurance_balance") - price).alias("_spare"),
+        F.col("remain_slots").cast("long").alias("_slots"), held.alias("_live"), F.lit(True).alias("_asked"))
     moves = changes.select(*ORDER, "patient_id", "change")
     funded = bucketed_running_sum(asked.unionByName(moves, allowMissingColumns=True), ["patient_id"], order,
-                                  F.coalesce("change", F.lit(0)), "_gained").where("_asked").drop("change")
+                                  F.coalesce("change", F.lit(0)), "_gained").where("_asked").withColumn(
+        "_afford", F.coalesce(F.col("_spare") + F.col("_gained") >= 0, F.lit(False))).drop("change", "_spare", "_gained")
     back = cancelled.select(*ORDER, "schedule_id", F.lit(1).alias("_back"))
     counted = bucketed_running_sum(funded.unionByName(back, allowMissingColumns=True), ["schedule_id"], order,
-                                   F.coalesce("_back", F.lit(0)), "_returned").where("_asked").drop("_back")
-    price = F.round(F.col("reg_fee") * codes.REGISTRATION_RATE * UNITS).cast("long")
-    ready = cut_lineage(counted.withColumns({
-        "_slots": F.coalesce(F.col("_slots") + F.col("_returned"), F.lit(0)), "_live": F.col("_held") | F.col("_revived"),
-        "_afford": F.coalesce(F.col("_b0") + F.col("_gained") >= price, F.lit(False))}))
+                                   F.coalesce("_back", F.lit(0)), "_returned").where("_asked").drop("_back", "_asked")
+    ready = counted.withColumn("_slots", F.coalesce(F.col("_slots") + F.col("_returned"), F.lit(0)))
 
     stretch = ["schedule_id", "_returned"]
     first = F.row_number().over(Window.partitionBy(*stretch, "patient_id").orderBy(*order))
-    able = ready.where(F.col("_static").isNull() & F.col("_afford") & ~F.col("_live")).withColumn("_n", first).where("_n = 1")
+    able = ready.where(F.col("_static").isNull() & F.col("_afford") & ~F.col("_live")).select(
+        *ORDER, "patient_id", *stretch, "_slots").withColumn("_n", first).where("_n = 1").drop("_n")
     near = bucketed_rank(able, stretch, order, name="_place").where(
         F.col("_place") <= F.greatest(F.col("_slots"), F.col("_returned")))
     taken = cut_lineage(near.select("schedule_id", *ORDER, "patient_id", F.col("_slots").alias("slots"))
                         .repartition("schedule_id").sortWithinPartitions("schedule_id", *ORDER)
-                        .mapInPandas(_walk_sessions, "request_id long"))
-    marked = ready.join(taken.withColumn("_took", F.lit(1)), "request_id", "left")
-    holders = marked.where("_took = 1").select("schedule_id", "patient_id", at.alias("_since"))
-    filled = bucketed_running_sum(marked, ["schedule_id"], order, F.coalesce("_took", F.lit(0)), "_gone")
+                        .mapInPandas(_walk_sessions, "schedule_id long, request_time timestamp_ntz, request_id long, patient_id long"))
+    holders = taken.select("schedule_id", "patient_id", at.alias("_since"))
+    # a slot that a request takes is gone for later requests only, so it comes after the request itself
+    took = taken.select("schedule_id", *ORDER, F.lit(1).alias("_took"))
+    filled = bucketed_running_sum(ready.drop("_returned").unionByName(took, allowMissingColumns=True), ["schedule_id"],
+                                  [*order, F.col("_took")], F.coalesce("_took", F.lit(0)), "_gone").where("_took is null")
     again = F.col("_live") | F.coalesce(at > F.col("_since"), F.lit(False))
     outcome = (F.when(F.col("_static").isNotNull(), F.col("_static")).when(F.col("_slots") <= F.col("_gone"), "FULL")
                .when(again, "DUPLICATE").when(~F.col("_afford"), "LOW_BALANCE").otherwise("ACCEPTED"))
     return cut_lineage(filled.join(holders, ["schedule_id", "patient_id"], "left").select(
-        *ORDER, "user_id", "patient_id", "schedule_id", "reg_fee", outcome.alias("outcome")))
+        *ORDER, "patient_id", "schedule_id", "reg_fee", outcome.alias("outcome")))
 
 
 @dataclass
@@ -183,11 +184,8 @@ def decide_mixed_requests(db: ClinicTables) -> Decided:
     cancelled = asked.where("outcome = 'ACCEPTED'")
     settled = _settle(db, cancelled)
 
-    paid = cut_lineage(
-        db.requests("pay").select(*ORDER, "payment_id").join(settled.where("outcome = 'ACCEPTED'"), "request_id")
-        .join(db.payment.select("payment_id", "registration_id"), "payment_id")
-        .join(db.registration.select("registration_id", "patient_id"), "registration_id")
-        .withColumn("_amt", -F.col("change") / UNITS))
+    paid = settled.where("outcome = 'ACCEPTED'").withColumnRenamed("account", "patient_id").withColumn(
+        "_amt", -F.col("change") / UNITS)
     refunded = cut_lineage(cancelled.join(settled.select("request_id", "change", F.col("removed").alias("_pay_id")),
                                           "request_id", "left"))
     changes = paid.select(*ORDER, "patient_id", "change").unionByName(

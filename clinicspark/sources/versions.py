@@ -68,9 +68,8 @@ class VersionedTables:
         for name, rows in changes.items():
             new = rows.where(F.col("changed_on") > F.lit(last.last_day)) if last.last_day else rows
             written.append(table_path(folder, name))
-            # in order of days, so that readers of some days pass over the other rows; a busy day is shared by tasks
-            new.repartitionByRange("changed_on", KEYS[name]).sortWithinPartitions("changed_on").write.parquet(
-                f"{self.path}/{written[-1]}")
+            # each file in order of days, so that readers of some days pass over the other rows
+            new.sortWithinPartitions("changed_on").write.option("compression", "zstd").parquet(f"{self.path}/{written[-1]}")
             days.append(self._changed(name, written).agg(F.max("changed_on")).first()[0])
         if not any(days):
             return last
@@ -104,7 +103,7 @@ class VersionedTables:
     def _write_full(self, db: ClinicTables) -> str:
         folder = f"{self.path}/full-{uuid.uuid4().hex}"
         for name in KEYS:
-            db.table(name).write.parquet(table_path(folder, name))
+            db.table(name).write.option("compression", "zstd").parquet(table_path(folder, name))
         return folder
 
     def _seal(self, commit: Commit) -> Commit:
@@ -112,21 +111,27 @@ class VersionedTables:
         self.spark.createDataFrame([row], _COMMIT).coalesce(1).write.mode("append").json(f"{self.path}/commits")
         return commit
 
+    @staticmethod
+    def _own(name: str, written: Iterable[str]) -> list[str]:
+        return [w for w in written if w == table_path(w.split("/")[0], name)]
+
     def _changed(self, name: str, written: Iterable[str]) -> DataFrame:
         """Changed rows of one table, from those of the ``written`` folders that are its own."""
         schema = StructType([StructField("change", StringType()), *SCHEMAS[name].fields, StructField("changed_on", DateType())])
-        own = [self.spark.read.schema(schema).parquet(f"{self.path}/{w}") for w in written if w == table_path(w.split("/")[0], name)]
+        own = [self.spark.read.schema(schema).parquet(f"{self.path}/{w}") for w in self._own(name, written)]
         return reduce(DataFrame.unionByName, own, self.spark.createDataFrame([], schema))
 
     def _after(self, name: str, commit: Commit, day: date | None) -> DataFrame:
         """One table after ``day``: the full copy without the rows that changed, and their last state."""
         key, columns = KEYS[name], SCHEMAS[name].fieldNames()
+        base = load_table(self.spark, commit.base, name)
+        if not self._own(name, commit.changes):
+            return base
         changed = self._changed(name, commit.changes)
         if commit.base_day:
             changed = changed.where(F.col("changed_on") > F.lit(commit.base_day))
         if day:
             changed = changed.where(F.col("changed_on") <= F.lit(day))
         last = changed.groupBy(key).agg(F.max_by(F.struct("change", *[c for c in columns if c != key]), "changed_on").alias("v"))
-        base = load_table(self.spark, commit.base, name)
         return base.join(last.select(key), key, "left_anti").unionByName(
             last.where("v.change <> 'deleted'").select(key, *[F.col(f"v.{c}").alias(c) for c in columns if c != key]))
